@@ -118,7 +118,11 @@ def sales_rows(src: Sources, columns: Iterable[str] = VIEW_COLUMNS) -> DataFrame
         need.add("product_id")
     lines = src.order_details.select(*[c for c in LINE_COLUMNS if c in need or c == "order_id"])
     order_side = need & set(ORDER_COLUMNS + CUSTOMER_COLUMNS + EMPLOYEE_COLUMNS + SHIPPER_COLUMNS)
-    fact = lines.join(_orders(src, order_side), "order_id", "inner")
+    # Lines and order headers both grow with the business: never broadcast either. A
+    # shuffled hash join builds on the header side, whose key is unique, so no build
+    # partition can be skewed; nothing needs sorting.
+    orders = _orders(src, order_side).hint("shuffle_hash")
+    fact = lines.join(orders, "order_id", "inner")
     derived = {k: v for k, v in derived_columns().items() if k in need}
     if derived:
         fact = fact.withColumns(derived)

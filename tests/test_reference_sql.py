@@ -1,0 +1,106 @@
+"""Every job with a reference SQL statement returns exactly what the SQL returns on DuckDB.
+
+Runs on the smallest scale and on the copy with NULLs, repeated rows and repeated keys;
+the headline reports also at the 0.01 scale. Jobs whose SQL has an ORDER BY are compared
+in order.
+"""
+
+from __future__ import annotations
+
+import pytest
+
+from conftest import assert_same_rows, data_dir, duck
+from starline.plans import check_jobs as C
+from starline.plans import model_jobs as M
+from starline.plans import publishing as P
+from starline.plans import sales_reports as S
+from starline.streaming import kpis as K
+
+# (job, reference SQL, compare in order)
+CASES = {
+    "order_details_fact": (M.order_details_fact, M.ORDER_DETAILS_FACT_SQL, False),
+    "product_dim": (M.product_dim, M.PRODUCT_DIM_SQL, False),
+    "suppliers_dim": (M.suppliers_dim, M.SUPPLIERS_DIM_SQL, False),
+    "v_order_details": (M.v_order_details, M.V_ORDER_DETAILS_SQL, False),
+    "date_dimension": (M.date_dimension, M.DATE_DIMENSION_SQL, False),
+    "slicer_values": (M.slicer_values, M.SLICER_VALUES_SQL, True),
+    "hierarchy_slicer_values": (M.hierarchy_slicer_values, M.HIERARCHY_SLICER_VALUES_SQL, True),
+    "order_date_bounds": (M.order_date_bounds, M.ORDER_DATE_BOUNDS_SQL, True),
+    "kpi_overview": (S.kpi_overview, S.KPI_OVERVIEW_SQL, True),
+    "kpi_trend": (S.kpi_trend, S.KPI_TREND_SQL, True),
+    "kpi_slicer_cube": (S.kpi_slicer_cube, S.KPI_SLICER_CUBE_SQL, False),
+    "monthly_kpis_by_country": (S.monthly_kpis_by_country, S.MONTHLY_KPIS_BY_COUNTRY_SQL, True),
+    "monthly_kpis_by_category": (S.monthly_kpis_by_category, S.MONTHLY_KPIS_BY_CATEGORY_SQL,
+                                 True),
+    "revenue_by_geography": (S.revenue_by_geography, S.REVENUE_BY_GEOGRAPHY_SQL, True),
+    "monthly_orders_revenue": (S.monthly_orders_revenue, S.MONTHLY_ORDERS_REVENUE_SQL, True),
+    "shipping_days_by_company": (S.shipping_days_by_company, S.SHIPPING_DAYS_BY_COMPANY_SQL,
+                                 True),
+    "country_city_rollup": (S.country_city_rollup, S.COUNTRY_CITY_ROLLUP_SQL, True),
+    "orders_by_product": (S.orders_by_product, S.ORDERS_BY_PRODUCT_SQL, True),
+    "top_products": (S.top_products, S.TOP_PRODUCTS_SQL, True),
+    "bottom_products": (S.bottom_products, S.BOTTOM_PRODUCTS_SQL, True),
+    "top_products_per_category": (S.top_products_per_category, S.TOP_PRODUCTS_PER_CATEGORY_SQL,
+                                  True),
+    "category_performance": (S.category_performance, S.CATEGORY_PERFORMANCE_SQL, True),
+    "stock_by_category": (S.stock_by_category, S.STOCK_BY_CATEGORY_SQL, True),
+    "category_product_rollup": (S.category_product_rollup, S.CATEGORY_PRODUCT_ROLLUP_SQL, True),
+    "stock_rollup": (S.stock_rollup, S.STOCK_ROLLUP_SQL, True),
+    "orders_by_employee": (S.orders_by_employee, S.ORDERS_BY_EMPLOYEE_SQL, True),
+    "top_employees": (S.top_employees, S.TOP_EMPLOYEES_SQL, True),
+    "bottom_employees": (S.bottom_employees, S.BOTTOM_EMPLOYEES_SQL, True),
+    "top_employees_per_title": (S.top_employees_per_title, S.TOP_EMPLOYEES_PER_TITLE_SQL, True),
+    "title_performance": (S.title_performance, S.TITLE_PERFORMANCE_SQL, True),
+    "net_revenue_by_title": (S.net_revenue_by_title, S.NET_REVENUE_BY_TITLE_SQL, True),
+    "revenue_per_order_by_employee": (S.revenue_per_order_by_employee,
+                                      S.REVENUE_PER_ORDER_BY_EMPLOYEE_SQL, True),
+    "title_employee_rollup": (S.title_employee_rollup, S.TITLE_EMPLOYEE_ROLLUP_SQL, True),
+    "title_waterfall": (S.title_waterfall, S.TITLE_WATERFALL_SQL, True),
+    "sales_by_date_role": (S.sales_by_date_role, S.SALES_BY_DATE_ROLE_SQL, True),
+    "sales_by_supplier": (S.sales_by_supplier, S.SALES_BY_SUPPLIER_SQL, True),
+    "table_row_counts": (C.table_row_counts, C.TABLE_ROW_COUNTS_SQL, True),
+    "extract_summary": (C.extract_summary, C.EXTRACT_SUMMARY_SQL, True),
+    "kpi_reconciliation": (C.kpi_reconciliation, C.KPI_RECONCILIATION_SQL, True),
+    "source_integrity_report": (C.source_integrity_report, C.SOURCE_INTEGRITY_REPORT_SQL, True),
+    "extract_star_schema": (P.extract_star_schema, P.EXTRACT_STAR_SCHEMA_SQL, False),
+    "load_star_schema": (P.load_star_schema, P.LOAD_STAR_SCHEMA_SQL, False),
+    "refresh_star_schema": (P.refresh_star_schema, P.REFRESH_STAR_SCHEMA_SQL, False),
+    "load_control_totals": (P.load_control_totals, P.LOAD_CONTROL_TOTALS_SQL, True),
+    "extract_load_reconciliation": (P.extract_load_reconciliation,
+                                    P.EXTRACT_LOAD_RECONCILIATION_SQL, True),
+    "product_view": (P.product_view, P.PRODUCT_VIEW_SQL, False),
+    "suppliers_view": (P.suppliers_view, P.SUPPLIERS_VIEW_SQL, False),
+    "csv_roundtrip": (P.csv_roundtrip, P.CSV_ROUNDTRIP_SQL, False),
+    "streaming_kpi_overview": (K.streaming_kpi_overview, K.STREAMING_KPI_OVERVIEW_SQL, True),
+    "streaming_monthly_orders_revenue": (K.streaming_monthly_orders_revenue,
+                                         K.STREAMING_MONTHLY_ORDERS_REVENUE_SQL, True),
+}
+
+HEADLINE = ["kpi_overview", "kpi_trend", "kpi_slicer_cube", "category_product_rollup",
+            "revenue_per_order_by_employee", "top_products_per_category", "title_waterfall",
+            "source_integrity_report", "v_order_details"]
+
+
+@pytest.fixture(scope="module")
+def cons():
+    return {name: duck(data_dir(name)) for name in ("sf0.001", "odd", "sf0.01")}
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference_sql(spark, cons, name, folder):
+    job, sql, ordered = CASES[name]
+    assert_same_rows(job(spark, data_dir(folder)), sql, cons[folder], ordered)
+
+
+@pytest.mark.parametrize("name", HEADLINE)
+def test_headline_matches_reference_sql_at_larger_scale(spark, cons, name):
+    job, sql, ordered = CASES[name]
+    assert_same_rows(job(spark, data_dir("sf0.01")), sql, cons["sf0.01"], ordered)
+
+
+def test_filter_jobs_without_parameters_return_the_whole_view(spark, cons):
+    folder = data_dir("odd")
+    for job in (M.filter_category, M.filter_country, M.filter_title, M.filter_date_range,
+                M.filter_combined, M.filter_hierarchy):
+        assert_same_rows(job(spark, folder), M.V_ORDER_DETAILS_SQL, cons["odd"])
