@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, LongType
 
 # Names of the six headline measures, in card order.
 KPI_NAMES = (
@@ -61,28 +62,72 @@ def sum_or_zero(name: str) -> Column:
     return F.coalesce(F.sum(name), F.lit(0)).alias(name)
 
 
-def measure(name: str) -> Column:
-    if name in ("gross_revenue", "discount_amount", "net_revenue", "quantity"):
-        return sum_or_zero(name)
+# Result types of the summed measures, as a sum over order lines yields them.
+SUM_TYPES = {
+    "gross_revenue": DecimalType(33, 2),
+    "discount_amount": DecimalType(38, 6),
+    "net_revenue": DecimalType(38, 6),
+    "quantity": LongType(),
+}
+
+# Columns of order-grain rows (one row per order, lines already summed): the per-order
+# sums keep their measure names, plus the counts needed for exact line-weighted means.
+LINE_COUNT = "line_count"
+SHIPPED_LINE_COUNT = "shipped_line_count"
+DAYS_TO_SHIP_TOTAL = "days_to_ship_total"
+ORDER_GRAIN_COLUMNS = ("gross_revenue", "discount_amount", "net_revenue", "quantity",
+                       LINE_COUNT, SHIPPED_LINE_COUNT, DAYS_TO_SHIP_TOTAL)
+
+
+def line_sums() -> list[Column]:
+    """Per-order sums of the line measures (the first step of order-grain rows)."""
+    return [
+        F.sum(gross_revenue_col()).alias("gross_revenue"),
+        F.sum(discount_amount_col()).alias("discount_amount"),
+        F.sum(net_revenue_col()).alias("net_revenue"),
+        F.sum("quantity").alias("quantity"),
+        F.count(F.lit(1)).alias(LINE_COUNT),
+    ]
+
+
+def is_order_grain(df_columns: list[str]) -> bool:
+    return LINE_COUNT in df_columns
+
+
+def measure(name: str, order_grain: bool = False) -> Column:
+    """One measure over line rows, or over order-grain rows when ``order_grain``.
+
+    Both give identical values: sums of per-order sums are the sums over lines, each
+    order-grain row is one distinct order, and the line-weighted mean is the total of
+    days over lines divided by the number of lines with a value.
+    """
+    if name in SUM_TYPES:
+        if order_grain:
+            # Sums of per-order sums come out wider; narrow back to the line-sum type.
+            dtype = SUM_TYPES[name]
+            return F.coalesce(F.sum(name).cast(dtype), F.lit(0).cast(dtype)).alias(name)
+        return F.coalesce(F.sum(name), F.lit(0)).alias(name)
     if name == "orders":
+        if order_grain:
+            return F.count(F.lit(1)).alias("orders")
         # Exact: an order spans several lines, products and categories.
         return F.count_distinct("order_id").alias("orders")
     if name == "avg_days_to_ship":
+        if order_grain:
+            return F.try_divide(F.sum(DAYS_TO_SHIP_TOTAL).cast("double"),
+                                F.sum(SHIPPED_LINE_COUNT).cast("double")).alias(name)
         # Mean over lines, not orders: a three-line order weighs three times.
         return F.avg("days_to_ship").alias("avg_days_to_ship")
     raise ValueError(f"unknown measure {name!r}")
 
 
-def measures(names: tuple[str, ...] | list[str] = KPI_NAMES) -> list[Column]:
-    return [measure(n) for n in names]
+def measures(names: tuple[str, ...] | list[str] = KPI_NAMES,
+             order_grain: bool = False) -> list[Column]:
+    return [measure(n, order_grain) for n in names]
 
 
-def kpi_measures() -> list[Column]:
-    return measures(KPI_NAMES)
-
-
-def performance_measures() -> list[Column]:
-    return measures(PERFORMANCE_NAMES)
+def kpi_measures(order_grain: bool = False) -> list[Column]:
+    return measures(KPI_NAMES, order_grain)
 
 
 def month_start(date_col: str = "order_date") -> Column:

@@ -1,8 +1,8 @@
 """Star-schema model: the order-line fact, the product and supplier dimensions, the sales view.
 
-Join plan. Order headers are enriched first (customers, employees, shippers), then joined to
-the order lines on ``order_id``, so the big line table is shuffled once for the fact.
-The product dimension is joined last, on ``product_id``. Only the two fixed lookup tables
+Join plan. Order headers are enriched first (customers, employees, shippers). Lines take
+their product columns first, then meet the enriched headers on ``order_id``, so every
+report downstream sees lines partitioned by order. Only the two fixed lookup tables
 (categories, 8 rows; shippers, 6 rows) get an explicit broadcast hint: their size is fixed by
 the source system. Customers, employees and products grow with the business, so the planner
 decides from statistics and adaptive execution re-plans from the measured shuffle size; above
@@ -21,7 +21,14 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starline.functions.measures import derived_columns
+from starline.functions.measures import (
+    DAYS_TO_SHIP_TOTAL,
+    LINE_COUNT,
+    ORDER_GRAIN_COLUMNS,
+    SHIPPED_LINE_COUNT,
+    derived_columns,
+    line_sums,
+)
 from starline.schemas import FACT_COLUMNS, PRODUCT_DIM, SUPPLIERS_DIM, VIEW_COLUMNS
 from starline.sources.tables import Sources
 
@@ -117,6 +124,12 @@ def sales_rows(src: Sources, columns: Iterable[str] = VIEW_COLUMNS) -> DataFrame
     if prod:
         need.add("product_id")
     lines = src.order_details.select(*[c for c in LINE_COLUMNS if c in need or c == "order_id"])
+    if prod:
+        # Products first: if the dimension is too big to broadcast, this join shuffles the
+        # lines by product, and the order join below then leaves them partitioned by order,
+        # which every distinct-order count downstream relies on.
+        dim = product_dim(src).withColumnRenamed("unit_price", "list_price")
+        lines = lines.join(dim.select("product_id", *prod), "product_id", "left")
     order_side = need & set(ORDER_COLUMNS + CUSTOMER_COLUMNS + EMPLOYEE_COLUMNS + SHIPPER_COLUMNS)
     # Lines and order headers both grow with the business: never broadcast either. A
     # shuffled hash join builds on the header side, whose key is unique, so no build
@@ -126,12 +139,50 @@ def sales_rows(src: Sources, columns: Iterable[str] = VIEW_COLUMNS) -> DataFrame
     derived = {k: v for k, v in derived_columns().items() if k in need}
     if derived:
         fact = fact.withColumns(derived)
-    if prod:
-        dim = product_dim(src).withColumnRenamed("unit_price", "list_price")
-        fact = fact.join(dim.select("product_id", *prod), "product_id", "left")
     return fact.select(*columns)
 
 
+# Columns an order-grain row can carry besides its measures: everything fixed per order.
+ORDER_LEVEL_COLUMNS = frozenset(
+    ("order_id", "days_to_ship") + ORDER_COLUMNS + CUSTOMER_COLUMNS + EMPLOYEE_COLUMNS
+    + SHIPPER_COLUMNS
+)
+ORDER_GRAIN_MEASURES = frozenset(("gross_revenue", "discount_amount", "net_revenue",
+                                  "quantity"))
+
+
+def supports_order_grain(columns: Iterable[str]) -> bool:
+    """True when every column is fixed per order or is a summable line measure."""
+    return set(columns) <= ORDER_LEVEL_COLUMNS | ORDER_GRAIN_MEASURES
+
+
+def order_rows(src: Sources, columns: Iterable[str]) -> DataFrame:
+    """One row per order that has lines: order-level ``columns`` plus the per-order sums.
+
+    The lines meet their order headers first (the join partitions them by ``order_id``),
+    then each order's lines are summed where they already are, with no further shuffle.
+    A report grouped by order-level columns then counts distinct orders as plain rows,
+    and rollups over orders need no distinct aggregation at every level. Columns that
+    vary within an order (product, category, price) are not available at this grain.
+    """
+    columns = [c for c in dict.fromkeys(columns) if c not in ORDER_GRAIN_MEASURES]
+    if not supports_order_grain(columns):
+        raise ValueError(f"not fixed per order: {sorted(set(columns) - ORDER_LEVEL_COLUMNS)}")
+    attributes = [c for c in columns if c != "order_id"]
+    if "days_to_ship" not in attributes:
+        attributes.append("days_to_ship")
+    lines = sales_rows(src, ["order_id", "unit_price", "quantity", "discount", *attributes])
+    # The attributes are fixed per order, so grouping by them with the order keeps one row
+    # per order; as grouping keys they stay in the fast hash aggregate.
+    per_order = lines.groupBy("order_id", *attributes).agg(*line_sums())
+    days = F.col("days_to_ship")
+    per_order = per_order.withColumns({
+        SHIPPED_LINE_COUNT: F.when(days.isNotNull(), F.col(LINE_COUNT)),
+        DAYS_TO_SHIP_TOTAL: days * F.col(LINE_COUNT),
+    })
+    return per_order.select(*columns, *ORDER_GRAIN_COLUMNS)
+
+
 def order_details_fact(src: Sources) -> DataFrame:
     """The 22-column denormalized order-line fact."""
     return sales_rows(src, FACT_COLUMNS)

@@ -12,18 +12,27 @@ Conventions shared by every grouped report:
 All aggregation is partial-then-final: each task pre-aggregates its rows before the
 shuffle, so a hot key (one product on a tenth of all lines) costs one small partial row
 per task, not a hot reducer.
+
+Reports accept line rows or order-grain rows (one row per order, lines summed; see
+``starline.operators.model.order_rows``) and pick the matching measure expressions, which
+give identical results.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starline.functions.measures import (
+    DAYS_TO_SHIP_TOTAL,
     KPI_NAMES,
+    LINE_COUNT,
+    ORDER_GRAIN_COLUMNS,
     PERFORMANCE_NAMES,
+    SHIPPED_LINE_COUNT,
+    is_order_grain,
     kpi_measures,
     measures,
     month_label,
@@ -33,6 +42,15 @@ from starline.functions.measures import (
 )
 
 
+# Columns fixed per order: customer, employee, shipper and date attributes. Any other
+# grouping key (category, product, supplier) can vary between the lines of one order.
+ORDER_LEVEL_KEYS = frozenset((
+    "order_date", "shipped_date", "company_name", "contact_name", "contact_title", "city",
+    "country", "last_name", "employee_name", "title", "hire_date", "employee_city",
+    "shipping_company", "days_to_ship",
+))
+
+
 def drop_null_keys(sales: DataFrame, keys: Sequence[str]) -> DataFrame:
     cond = None
     for k in keys:
@@ -41,6 +59,95 @@ def drop_null_keys(sales: DataFrame, keys: Sequence[str]) -> DataFrame:
     return sales if cond is None else sales.where(cond)
 
 
+def order_grain(sales: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per (order, keys) with the summed measures of its lines.
+
+    Takes line rows or order-grain rows. Both come partitioned by ``order_id`` out of the
+    order join, and grouping by ``order_id`` plus other columns keeps that partitioning,
+    so this step runs where the rows already are, without a shuffle.
+    """
+    if is_order_grain(sales.columns):
+        sums = [F.sum(c).alias(c) for c in ORDER_GRAIN_COLUMNS]
+    else:
+        def line_sum(name: str):
+            present = name in sales.columns
+            return (F.sum(name) if present else F.lit(None).cast("long")).alias(name)
+
+        has_days = "days_to_ship" in sales.columns
+        sums = [
+            line_sum("gross_revenue"),
+            line_sum("discount_amount"),
+            line_sum("net_revenue"),
+            line_sum("quantity"),
+            F.count(F.lit(1)).alias(LINE_COUNT),
+            (F.count("days_to_ship") if has_days else F.lit(None).cast("long")).alias(
+                SHIPPED_LINE_COUNT),
+            (F.sum("days_to_ship") if has_days else F.lit(None).cast("long")).alias(
+                DAYS_TO_SHIP_TOTAL),
+        ]
+    return sales.groupBy("order_id", *keys).agg(*sums)
+
+
+def _explode_sets(rows: DataFrame, keys: Sequence[str], sets: dict[int, Sequence[str]]
+                  ) -> DataFrame:
+    """Repeat each row once per grouping set, blanking the keys outside the set and
+    dropping the copies whose set has a NULL key (a NULL never forms a group)."""
+    variants = F.array(*[
+        F.struct(F.lit(i).alias("_set"), *[
+            (F.col(k) if k in members else F.lit(None).cast(rows.schema[k].dataType)).alias(k)
+            for k in keys
+        ])
+        for i, members in sets.items()
+    ])
+    parts = rows.select(*ORDER_GRAIN_COLUMNS, F.explode(variants).alias("_g"))
+    parts = parts.select(*ORDER_GRAIN_COLUMNS, "_g.*")
+    present = None
+    for i, members in sets.items():
+        ok = F.col("_set") == i
+        for k in members:
+            ok = ok & F.col(k).isNotNull()
+        present = ok if present is None else present | ok
+    return parts.where(present)
+
+
+def grouping_sets(
+    sales: DataFrame,
+    keys: Sequence[str],
+    sets: Sequence[Sequence[str]],
+    measure_names: Sequence[str],
+) -> DataFrame:
+    """Measures for several groupings of ``keys`` at once, with exact distinct orders.
+
+    Rows are first reduced to one row per (order, keys). A set that keeps every key that
+    varies within an order (product-level keys) sees each order at most once per group,
+    so those rows feed it directly. A set that drops such a key first re-reduces the rows
+    to one per (order, kept keys). All of this keeps the partitioning by order, so no
+    (group, order) pairs are shuffled: only one partial row per group and task is. The
+    result carries ``_set``, the index of the grouping set.
+    """
+    grain = order_grain(sales, keys)
+    line_keys = [k for k in keys if k not in ORDER_LEVEL_KEYS]
+    by_kept: dict[tuple[str, ...], dict[int, Sequence[str]]] = {}
+    for i, members in enumerate(sets):
+        kept = tuple(k for k in line_keys if k in members)
+        by_kept.setdefault(kept, {})[i] = members
+    parts = []
+    for kept, members in by_kept.items():
+        rows = grain
+        if kept != tuple(line_keys):
+            level_keys = [k for k in keys if k in ORDER_LEVEL_KEYS or k in kept]
+            rows = grain.groupBy("order_id", *level_keys).agg(
+                *[F.sum(c).alias(c) for c in ORDER_GRAIN_COLUMNS])
+            rows = rows.select("order_id", *ORDER_GRAIN_COLUMNS, *[
+                (F.col(k) if k in level_keys else F.lit(None).cast(grain.schema[k].dataType)
+                 ).alias(k) for k in keys])
+        parts.append(_explode_sets(rows, keys, members))
+    stacked = parts[0]
+    for extra in parts[1:]:
+        stacked = stacked.unionByName(extra)
+    return stacked.groupBy("_set", *keys).agg(*measures(list(measure_names), True))
+
+
 def grouped(
     sales: DataFrame,
     keys: Sequence[str],
@@ -48,7 +155,8 @@ def grouped(
     order: bool = True,
 ) -> DataFrame:
     """Measures per distinct non-NULL key combination, sorted by the keys."""
-    out = drop_null_keys(sales, keys).groupBy(*keys).agg(*measures(list(measure_names)))
+    grain = is_order_grain(sales.columns)
+    out = drop_null_keys(sales, keys).groupBy(*keys).agg(*measures(list(measure_names), grain))
     out = out.select(*keys, *measure_names)
     return out.orderBy(*keys) if order else out
 
@@ -58,7 +166,7 @@ def grouped(
 
 def kpi_overview(sales: DataFrame) -> DataFrame:
     """The six headline KPIs as one row (sums 0 and mean NULL on empty input)."""
-    return sales.agg(*kpi_measures())
+    return sales.agg(*kpi_measures(is_order_grain(sales.columns)))
 
 
 def kpi_trend(sales: DataFrame) -> DataFrame:
@@ -73,7 +181,8 @@ def monthly(sales: DataFrame, keys: Sequence[str], measure_names: Sequence[str])
     after aggregation, on the small result.
     """
     dated = drop_null_keys(sales, [*keys, "order_date"]).withColumn("_month", month_start())
-    out = dated.groupBy(*keys, "_month").agg(*measures(list(measure_names)))
+    grain = is_order_grain(sales.columns)
+    out = dated.groupBy(*keys, "_month").agg(*measures(list(measure_names), grain))
     out = out.orderBy(*keys, "_month")
     return out.select(*keys, month_label(F.col("_month")).alias("month"), *measure_names)
 
@@ -93,19 +202,13 @@ def monthly_kpis_by_category(sales: DataFrame) -> DataFrame:
 def kpi_slicer_cube(sales: DataFrame) -> DataFrame:
     """Six KPIs for every category x country x title setting, NULL standing for "All".
 
-    A cube computes all eight levels in one pass. At a level where a column is set, rows with
-    NULL in it would form a NULL group; such groups are removed, because the slicer never
-    offers NULL. At an "All" level those rows count.
+    All eight slicer combinations come out of one pass (see ``grouping_sets``). A NULL
+    value never forms a group of its own, because the slicer never offers NULL; at an
+    "All" level the rows with NULL count.
     """
     keys = ["category_name", "country", "title"]
-    cube = sales.cube(*keys).agg(
-        *kpi_measures(), *[F.grouping(k).alias(f"_all_{k}") for k in keys]
-    )
-    keep = None
-    for k in keys:
-        term = (F.col(f"_all_{k}") == 1) | F.col(k).isNotNull()
-        keep = term if keep is None else keep & term
-    return cube.where(keep).select(*keys, *KPI_NAMES)
+    sets = [[k for i, k in enumerate(keys) if mask & (1 << i)] for mask in range(8)]
+    return grouping_sets(sales, keys, sets, KPI_NAMES).select(*keys, *KPI_NAMES)
 
 
 # ---------------------------------------------------------------- overview page
@@ -264,20 +367,20 @@ def rollup_levels(
     outer: str,
     inner: str,
     level_names: tuple[str, str, str],
-    measure_list: list[Column],
-    measure_names: Sequence[str],
+    measure_names: Sequence[str] = PERFORMANCE_NAMES,
 ) -> DataFrame:
-    """Measures at (outer, inner), outer and grand-total level in one pass.
+    """Measures at (outer, inner), outer and grand-total level.
 
     Rows with a NULL key are dropped first, so a NULL key in the output always marks a
-    subtotal. Every level is aggregated from lines, never from its children.
+    subtotal. Every level counts its own distinct orders from the lines, never from its
+    children.
     """
     total, top, leaf = level_names
     rows = drop_null_keys(sales, [outer, inner])
-    out = rows.rollup(outer, inner).agg(*measure_list, F.grouping_id().alias("_gid"))
+    out = grouping_sets(rows, [outer, inner], [[outer, inner], [outer], []], measure_names)
     level = (
-        F.when(F.col("_gid") == 0, F.lit(leaf))
-        .when(F.col("_gid") == 1, F.lit(top))
+        F.when(F.col("_set") == 0, F.lit(leaf))
+        .when(F.col("_set") == 1, F.lit(top))
         .otherwise(F.lit(total))
     )
     out = out.select(level.alias("level"), outer, inner, *measure_names)
@@ -285,30 +388,28 @@ def rollup_levels(
 
 
 def category_product_rollup(sales: DataFrame) -> DataFrame:
-    return rollup_levels(sales, "category_name", "product_name", ("total", "category", "product"),
-                         measures(PERFORMANCE_NAMES), PERFORMANCE_NAMES)
+    return rollup_levels(sales, "category_name", "product_name", ("total", "category", "product"))
 
 
 def title_employee_rollup(sales: DataFrame) -> DataFrame:
-    return rollup_levels(sales, "title", "employee_name", ("total", "title", "employee"),
-                         measures(PERFORMANCE_NAMES), PERFORMANCE_NAMES)
+    return rollup_levels(sales, "title", "employee_name", ("total", "title", "employee"))
 
 
 def country_city_rollup(sales: DataFrame) -> DataFrame:
-    return rollup_levels(sales, "country", "city", ("total", "country", "city"),
-                         measures(PERFORMANCE_NAMES), PERFORMANCE_NAMES)
+    return rollup_levels(sales, "country", "city", ("total", "country", "city"))
 
 
 def stock_rollup(products: DataFrame) -> DataFrame:
     """Stock by category and product name with subtotals, from the product dimension."""
-    return rollup_levels(
-        products,
-        "category_name",
-        "product_name",
-        ("total", "category", "product"),
-        [sum_or_zero("units_in_stock"), sum_or_zero("units_on_order")],
-        ["units_in_stock", "units_on_order"],
-    )
+    rows = drop_null_keys(products, ["category_name", "product_name"])
+    out = rows.rollup("category_name", "product_name").agg(
+        sum_or_zero("units_in_stock"), sum_or_zero("units_on_order"),
+        F.grouping_id().alias("_gid"))
+    level = (F.when(F.col("_gid") == 0, F.lit("product"))
+             .when(F.col("_gid") == 1, F.lit("category")).otherwise(F.lit("total")))
+    out = out.select(level.alias("level"), "category_name", "product_name", "units_in_stock",
+                     "units_on_order")
+    return out.orderBy(F.asc_nulls_first("category_name"), F.asc_nulls_first("product_name"))
 
 
 # ---------------------------------------------------------------- other views
@@ -323,7 +424,8 @@ def sales_by_date_role(sales: DataFrame, role: str = "order") -> DataFrame:
         raise ValueError(f"role must be one of {sorted(DATE_ROLES)}")
     date_col = DATE_ROLES[role]
     rows = sales.where(F.col(date_col).isNotNull()).withColumn("_month", month_start(date_col))
-    out = rows.groupBy("_month").agg(*kpi_measures()).orderBy("_month")
+    out = rows.groupBy("_month").agg(*kpi_measures(is_order_grain(sales.columns)))
+    out = out.orderBy("_month")
     return out.select(
         F.lit(role).alias("role"),
         F.year("_month").alias("year"),

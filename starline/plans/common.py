@@ -7,16 +7,25 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from starline.operators.filters import NO_FILTER, SalesFilter
-from starline.operators.model import sales_rows
+from starline.operators.model import order_rows, sales_rows, supports_order_grain
 from starline.sources.tables import Sources, read_sources
 
 
 def filtered_sales(
-    src: Sources, columns: Iterable[str], flt: SalesFilter | None = None
+    src: Sources, columns: Iterable[str], flt: SalesFilter | None = None,
+    lines: bool = False,
 ) -> DataFrame:
-    """Sales rows with ``columns`` (plus what the filter reads), filtered by ``flt``."""
+    """Sales rows with ``columns`` (plus what the filter reads), filtered by ``flt``.
+
+    When every needed column is fixed per order (customer, employee, shipper, dates) or a
+    summable measure, the rows come at order grain: one row per order with its lines
+    summed, which the reports aggregate to the same results with less data moved. Pass
+    ``lines=True`` for line rows regardless (e.g. for per-line quantiles).
+    """
     flt = flt or NO_FILTER
     cols = list(dict.fromkeys([*columns, *sorted(flt.columns())]))
+    if not lines and supports_order_grain(cols):
+        return flt.apply(order_rows(src, cols))
     return flt.apply(sales_rows(src, cols))
 
 

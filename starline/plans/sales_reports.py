@@ -27,8 +27,9 @@ KPI_INPUTS = ("order_id", *MONEY, "quantity", "days_to_ship")
 PERF_INPUTS = ("order_id", *MONEY, "quantity")
 
 
-def _sales(spark: SparkSession, source_dir: str, columns, flt: SalesFilter | None) -> DataFrame:
-    return filtered_sales(load(spark, source_dir), columns, flt)
+def _sales(spark: SparkSession, source_dir: str, columns, flt: SalesFilter | None,
+           lines: bool = False) -> DataFrame:
+    return filtered_sales(load(spark, source_dir), columns, flt, lines)
 
 
 # ---------------------------------------------------------------- KPIs
@@ -146,7 +147,7 @@ ORDER BY avg_days_to_ship ASC NULLS LAST, shipping_company""")
 def days_to_ship_percentiles_by_shipper(spark: SparkSession, source_dir: str,
                                         flt: SalesFilter | None = None) -> DataFrame:
     cols = ("shipping_company", "days_to_ship")
-    return reports.days_to_ship_percentiles(_sales(spark, source_dir, cols, flt))
+    return reports.days_to_ship_percentiles(_sales(spark, source_dir, cols, flt, lines=True))
 
 
 # ---------------------------------------------------------------- product page
@@ -265,13 +266,13 @@ ORDER BY category_name NULLS FIRST, product_name NULLS FIRST""")
 def approx_orders_by_product(spark: SparkSession, source_dir: str,
                              flt: SalesFilter | None = None) -> DataFrame:
     return reports.approx_orders_by_product(
-        _sales(spark, source_dir, ("order_id", "product_name"), flt))
+        _sales(spark, source_dir, ("order_id", "product_name"), flt, lines=True))
 
 
 def approx_orders_by_month(spark: SparkSession, source_dir: str,
                            flt: SalesFilter | None = None) -> DataFrame:
     cols = ("order_id", "order_date", "gross_revenue")
-    return reports.approx_orders_by_month(_sales(spark, source_dir, cols, flt))
+    return reports.approx_orders_by_month(_sales(spark, source_dir, cols, flt, lines=True))
 
 
 # ---------------------------------------------------------------- employee page

@@ -210,3 +210,34 @@ def test_reconciliation_flags_a_wrong_expectation(spark, src):
     assert got["orders"] == (4.0, 5.0, False)
     assert got["avg_days_to_ship"][2] is True
     assert got["quantity"] == (128.0, None, None)
+
+
+GRAIN_CASES = [
+    (reports.kpi_overview, ("order_id", "gross_revenue", "discount_amount", "net_revenue",
+                            "quantity", "days_to_ship")),
+    (reports.kpi_trend, ("order_id", "gross_revenue", "discount_amount", "net_revenue",
+                         "quantity", "days_to_ship", "order_date")),
+    (reports.revenue_by_geography, ("country", "city", "net_revenue")),
+    (reports.shipping_days_by_company, ("shipping_company", "days_to_ship")),
+    (reports.title_employee_rollup, ("order_id", "gross_revenue", "discount_amount",
+                                     "net_revenue", "quantity", "title", "employee_name")),
+    (reports.country_city_rollup, ("order_id", "gross_revenue", "discount_amount",
+                                   "net_revenue", "quantity", "country", "city")),
+    (reports.revenue_per_order_by_employee, ("order_id", "employee_name", "net_revenue")),
+    (reports.title_waterfall, ("title", "net_revenue")),
+    (lambda s: reports.sales_by_date_role(s, "hire"),
+     ("order_id", "gross_revenue", "discount_amount", "net_revenue", "quantity",
+      "days_to_ship", "hire_date")),
+]
+
+
+@pytest.mark.parametrize("fn, cols", GRAIN_CASES)
+def test_order_grain_equals_line_grain(spark, src, fn, cols):
+    from conftest import data_dir, rows_of
+    from starline.sources.tables import read_sources
+    for source in (src, read_sources(spark, data_dir("odd"))):
+        by_order = fn(filtered_sales(source, cols))
+        by_line = fn(filtered_sales(source, cols, lines=True))
+        assert "line_count" not in by_line.columns
+        assert by_order.schema == by_line.schema
+        assert rows_of(by_order) == rows_of(by_line)
