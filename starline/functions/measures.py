@@ -8,6 +8,8 @@ no line has both dates.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType
@@ -79,17 +81,53 @@ ORDER_GRAIN_COLUMNS = ("gross_revenue", "discount_amount", "net_revenue", "quant
                        LINE_COUNT, SHIPPED_LINE_COUNT, DAYS_TO_SHIP_TOTAL)
 
 
+# Largest line value (in cents) summed as an integer: a line of ten billion or more fails
+# the job instead of risking an integer overflow in the per-order sums below.
+MAX_LINE_CENTS = 10**12
+
+
+def _line_cents() -> Column:
+    """Price times quantity in whole cents, as an exact integer (the price has 2 decimals)."""
+    cents = (F.col("unit_price") * F.lit(100)).cast("long") * F.col("quantity").cast("long")
+    too_big = F.abs(F.col("unit_price").cast("double") * F.col("quantity")) >= MAX_LINE_CENTS / 100
+    return F.when(too_big, F.raise_error(F.lit("order line too large to sum in cents"))
+                  ).otherwise(cents)
+
+
 def line_sums() -> list[Column]:
-    """Per-order sums of the line measures (the first step of order-grain rows)."""
+    """Per-order sums of the line measures, to be finished by ``order_sums_as_decimals``.
+
+    Money is summed in exact integer minor units (cents for gross revenue, millionths for
+    the discount and net amounts, whose discount rate has 4 decimals): integer sums are
+    several times cheaper than wide-decimal sums, and the values are the same. ANSI mode
+    (Spark's default) turns any integer overflow into an error instead of a wrong total.
+    """
+    cents = _line_cents()
+    basis_points = (F.col("discount") * F.lit(10000)).cast("long")
+    discount_millionths = cents * basis_points
     return [
-        F.sum(gross_revenue_col()).alias("gross_revenue"),
-        F.sum(discount_amount_col()).alias("discount_amount"),
-        F.sum(net_revenue_col()).alias("net_revenue"),
+        F.sum(cents).alias("gross_revenue"),
+        F.sum(discount_millionths).alias("discount_amount"),
+        F.sum(cents * F.lit(10000) - discount_millionths).alias("net_revenue"),
         F.sum("quantity").alias("quantity"),
         F.count(F.lit(1)).alias(LINE_COUNT),
     ]
 
 
+def order_sums_as_decimals() -> dict[str, Column]:
+    """Turn the integer per-order sums of ``line_sums`` back into exact decimals."""
+    def scaled(name: str, precision: int, scale: int) -> Column:
+        unit = F.lit(Decimal(1).scaleb(-scale)).cast(DecimalType(scale, scale))
+        return (F.col(name).cast(DecimalType(precision - scale - 1, 0)) * unit).cast(
+            DecimalType(precision, scale))
+
+    return {
+        "gross_revenue": scaled("gross_revenue", 23, 2),
+        "discount_amount": scaled("discount_amount", 29, 6),
+        "net_revenue": scaled("net_revenue", 30, 6),
+    }
+
+
 def is_order_grain(df_columns: list[str]) -> bool:
     return LINE_COUNT in df_columns
 

@@ -28,6 +28,7 @@ from starline.functions.measures import (
     SHIPPED_LINE_COUNT,
     derived_columns,
     line_sums,
+    order_sums_as_decimals,
 )
 from starline.schemas import FACT_COLUMNS, PRODUCT_DIM, SUPPLIERS_DIM, VIEW_COLUMNS
 from starline.sources.tables import Sources
@@ -159,28 +160,28 @@ def supports_order_grain(columns: Iterable[str]) -> bool:
 def order_rows(src: Sources, columns: Iterable[str]) -> DataFrame:
     """One row per order that has lines: order-level ``columns`` plus the per-order sums.
 
-    The lines meet their order headers first (the join partitions them by ``order_id``),
-    then each order's lines are summed where they already are, with no further shuffle.
-    A report grouped by order-level columns then counts distinct orders as plain rows,
-    and rollups over orders need no distinct aggregation at every level. Columns that
-    vary within an order (product, category, price) are not available at this grain.
+    Lines are summed per order before they meet the order headers. Each task combines the
+    lines it holds, so the shuffle carries at most one partial row per order and task,
+    however many lines an order has; the join then pairs two sides with unique keys and
+    cannot be skewed. A report grouped by order-level columns counts distinct orders as
+    plain rows, and rollups over orders need no distinct aggregation. Columns that vary
+    within an order (product, category, price) are not available at this grain.
     """
     columns = [c for c in dict.fromkeys(columns) if c not in ORDER_GRAIN_MEASURES]
     if not supports_order_grain(columns):
         raise ValueError(f"not fixed per order: {sorted(set(columns) - ORDER_LEVEL_COLUMNS)}")
-    attributes = [c for c in columns if c != "order_id"]
-    if "days_to_ship" not in attributes:
-        attributes.append("days_to_ship")
-    lines = sales_rows(src, ["order_id", "unit_price", "quantity", "discount", *attributes])
-    # The attributes are fixed per order, so grouping by them with the order keeps one row
-    # per order; as grouping keys they stay in the fast hash aggregate.
-    per_order = lines.groupBy("order_id", *attributes).agg(*line_sums())
-    days = F.col("days_to_ship")
-    per_order = per_order.withColumns({
+    need = set(columns) | {"order_date", "shipped_date"}
+    order_side = need & set(ORDER_COLUMNS + CUSTOMER_COLUMNS + EMPLOYEE_COLUMNS + SHIPPER_COLUMNS)
+    per_order = src.order_details.groupBy("order_id").agg(*line_sums())
+    orders = _orders(src, order_side).hint("shuffle_hash")
+    joined = per_order.join(orders, "order_id", "inner").withColumns(order_sums_as_decimals())
+    days = F.datediff(F.col("shipped_date"), F.col("order_date"))
+    joined = joined.withColumns({
+        "days_to_ship": days,
         SHIPPED_LINE_COUNT: F.when(days.isNotNull(), F.col(LINE_COUNT)),
         DAYS_TO_SHIP_TOTAL: days * F.col(LINE_COUNT),
     })
-    return per_order.select(*columns, *ORDER_GRAIN_COLUMNS)
+    return joined.select(*columns, *ORDER_GRAIN_COLUMNS)
 
 
 def order_details_fact(src: Sources) -> DataFrame:

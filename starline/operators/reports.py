@@ -34,6 +34,8 @@ from starline.functions.measures import (
     SHIPPED_LINE_COUNT,
     is_order_grain,
     kpi_measures,
+    line_sums,
+    order_sums_as_decimals,
     measures,
     month_label,
     month_start,
@@ -47,7 +49,7 @@ from starline.functions.measures import (
 ORDER_LEVEL_KEYS = frozenset((
     "order_date", "shipped_date", "company_name", "contact_name", "contact_title", "city",
     "country", "last_name", "employee_name", "title", "hire_date", "employee_city",
-    "shipping_company", "days_to_ship",
+    "shipping_company", "days_to_ship", "_month",
 ))
 
 
@@ -64,28 +66,30 @@ def order_grain(sales: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Takes line rows or order-grain rows. Both come partitioned by ``order_id`` out of the
     order join, and grouping by ``order_id`` plus other columns keeps that partitioning,
-    so this step runs where the rows already are, without a shuffle.
+    so this step runs where the rows already are, without a shuffle. Line rows that carry
+    the raw price, quantity and discount are summed in exact integer minor units.
     """
     if is_order_grain(sales.columns):
-        sums = [F.sum(c).alias(c) for c in ORDER_GRAIN_COLUMNS]
-    else:
-        def line_sum(name: str):
-            present = name in sales.columns
-            return (F.sum(name) if present else F.lit(None).cast("long")).alias(name)
-
-        has_days = "days_to_ship" in sales.columns
-        sums = [
-            line_sum("gross_revenue"),
-            line_sum("discount_amount"),
-            line_sum("net_revenue"),
-            line_sum("quantity"),
-            F.count(F.lit(1)).alias(LINE_COUNT),
-            (F.count("days_to_ship") if has_days else F.lit(None).cast("long")).alias(
-                SHIPPED_LINE_COUNT),
-            (F.sum("days_to_ship") if has_days else F.lit(None).cast("long")).alias(
-                DAYS_TO_SHIP_TOTAL),
-        ]
-    return sales.groupBy("order_id", *keys).agg(*sums)
+        return sales.groupBy("order_id", *keys).agg(
+            *[F.sum(c).alias(c) for c in ORDER_GRAIN_COLUMNS])
+    has_days = "days_to_ship" in sales.columns
+    day_sums = [
+        (F.count("days_to_ship") if has_days else F.lit(None).cast("long")).alias(
+            SHIPPED_LINE_COUNT),
+        (F.sum("days_to_ship") if has_days else F.lit(None).cast("long")).alias(
+            DAYS_TO_SHIP_TOTAL),
+    ]
+    if {"unit_price", "quantity", "discount"} <= set(sales.columns):
+        out = sales.groupBy("order_id", *keys).agg(*line_sums(), *day_sums)
+        return out.withColumns(order_sums_as_decimals())
+
+    def line_sum(name: str):
+        present = name in sales.columns
+        return (F.sum(name) if present else F.lit(None).cast("long")).alias(name)
+
+    return sales.groupBy("order_id", *keys).agg(
+        line_sum("gross_revenue"), line_sum("discount_amount"), line_sum("net_revenue"),
+        line_sum("quantity"), F.count(F.lit(1)).alias(LINE_COUNT), *day_sums)
 
 
 def _explode_sets(rows: DataFrame, keys: Sequence[str], sets: dict[int, Sequence[str]]
@@ -154,9 +158,18 @@ def grouped(
     measure_names: Sequence[str],
     order: bool = True,
 ) -> DataFrame:
-    """Measures per distinct non-NULL key combination, sorted by the keys."""
-    grain = is_order_grain(sales.columns)
-    out = drop_null_keys(sales, keys).groupBy(*keys).agg(*measures(list(measure_names), grain))
+    """Measures per distinct non-NULL key combination, sorted by the keys.
+
+    Line rows are first reduced to one row per (order, keys) where they are (see
+    ``order_grain``), so distinct orders become a plain row count.
+    """
+    rows = drop_null_keys(sales, keys)
+    if is_order_grain(sales.columns):
+        out = rows.groupBy(*keys).agg(*measures(list(measure_names), True))
+    elif "order_id" not in sales.columns:
+        out = rows.groupBy(*keys).agg(*measures(list(measure_names)))
+    else:
+        out = order_grain(rows, keys).groupBy(*keys).agg(*measures(list(measure_names), True))
     out = out.select(*keys, *measure_names)
     return out.orderBy(*keys) if order else out
 
@@ -181,8 +194,7 @@ def monthly(sales: DataFrame, keys: Sequence[str], measure_names: Sequence[str])
     after aggregation, on the small result.
     """
     dated = drop_null_keys(sales, [*keys, "order_date"]).withColumn("_month", month_start())
-    grain = is_order_grain(sales.columns)
-    out = dated.groupBy(*keys, "_month").agg(*measures(list(measure_names), grain))
+    out = grouped(dated, [*keys, "_month"], measure_names, order=False)
     out = out.orderBy(*keys, "_month")
     return out.select(*keys, month_label(F.col("_month")).alias("month"), *measure_names)
 
@@ -424,8 +436,7 @@ def sales_by_date_role(sales: DataFrame, role: str = "order") -> DataFrame:
         raise ValueError(f"role must be one of {sorted(DATE_ROLES)}")
     date_col = DATE_ROLES[role]
     rows = sales.where(F.col(date_col).isNotNull()).withColumn("_month", month_start(date_col))
-    out = rows.groupBy("_month").agg(*kpi_measures(is_order_grain(sales.columns)))
-    out = out.orderBy("_month")
+    out = grouped(rows, ["_month"], KPI_NAMES, order=False).orderBy("_month")
     return out.select(
         F.lit(role).alias("role"),
         F.year("_month").alias("year"),

@@ -26,6 +26,11 @@ def filtered_sales(
     cols = list(dict.fromkeys([*columns, *sorted(flt.columns())]))
     if not lines and supports_order_grain(cols):
         return flt.apply(order_rows(src, cols))
+    if {"gross_revenue", "discount_amount", "net_revenue"} & set(cols):
+        # The raw line values let reports sum money in exact integer units.
+        cols = list(dict.fromkeys([*cols, "unit_price", "quantity", "discount"]))
+    # Reports reduce lines per order first; the order key costs nothing to carry.
+    cols = list(dict.fromkeys(["order_id", *cols]))
     return flt.apply(sales_rows(src, cols))
 
 
