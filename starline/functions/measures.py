@@ -73,7 +73,8 @@ SUM_TYPES = {
 }
 
 # Columns of order-grain rows (one row per order, lines already summed): the per-order
-# sums keep their measure names, plus the counts needed for exact line-weighted means.
+# sums keep their measure names (money as integer minor units, see MINOR_UNIT_SCALE),
+# plus the counts needed for exact line-weighted means.
 LINE_COUNT = "line_count"
 SHIPPED_LINE_COUNT = "shipped_line_count"
 DAYS_TO_SHIP_TOTAL = "days_to_ship_total"
@@ -95,7 +96,7 @@ def _line_cents() -> Column:
 
 
 def line_sums() -> list[Column]:
-    """Per-order sums of the line measures, to be finished by ``order_sums_as_decimals``.
+    """Per-order sums of the line measures; ``measure(..., order_grain=True)`` totals them.
 
     Money is summed in exact integer minor units (cents for gross revenue, millionths for
     the discount and net amounts, whose discount rate has 4 decimals): integer sums are
@@ -114,18 +115,16 @@ def line_sums() -> list[Column]:
     ]
 
 
-def order_sums_as_decimals() -> dict[str, Column]:
-    """Turn the integer per-order sums of ``line_sums`` back into exact decimals."""
-    def scaled(name: str, precision: int, scale: int) -> Column:
-        unit = F.lit(Decimal(1).scaleb(-scale)).cast(DecimalType(scale, scale))
-        return (F.col(name).cast(DecimalType(precision - scale - 1, 0)) * unit).cast(
-            DecimalType(precision, scale))
+# Decimal places of the integer units order-grain rows keep money in: cents for gross
+# revenue, millionths for the discount and net amounts.
+MINOR_UNIT_SCALE = {"gross_revenue": 2, "discount_amount": 6, "net_revenue": 6}
 
-    return {
-        "gross_revenue": scaled("gross_revenue", 23, 2),
-        "discount_amount": scaled("discount_amount", 29, 6),
-        "net_revenue": scaled("net_revenue", 30, 6),
-    }
+
+def money_from_minor_units(name: str, total: Column) -> Column:
+    """Exact decimal of an integer amount of minor units, as the line-sum type."""
+    scale = MINOR_UNIT_SCALE[name]
+    unit = F.lit(Decimal(1).scaleb(-scale)).cast(DecimalType(scale, scale))
+    return (total * unit).cast(SUM_TYPES[name])
 
 
 def is_order_grain(df_columns: list[str]) -> bool:
@@ -140,10 +139,12 @@ def measure(name: str, order_grain: bool = False) -> Column:
     days over lines divided by the number of lines with a value.
     """
     if name in SUM_TYPES:
-        if order_grain:
-            # Sums of per-order sums come out wider; narrow back to the line-sum type.
+        if order_grain and name in MINOR_UNIT_SCALE:
+            # Per-order integer amounts are totalled as decimals, which cannot overflow.
+            total = F.sum(F.col(name).cast(DecimalType(20, 0)))
             dtype = SUM_TYPES[name]
-            return F.coalesce(F.sum(name).cast(dtype), F.lit(0).cast(dtype)).alias(name)
+            return F.coalesce(money_from_minor_units(name, total), F.lit(0).cast(dtype)
+                              ).alias(name)
         return F.coalesce(F.sum(name), F.lit(0)).alias(name)
     if name == "orders":
         if order_grain:

@@ -28,7 +28,6 @@ from starline.functions.measures import (
     SHIPPED_LINE_COUNT,
     derived_columns,
     line_sums,
-    order_sums_as_decimals,
 )
 from starline.schemas import FACT_COLUMNS, PRODUCT_DIM, SUPPLIERS_DIM, VIEW_COLUMNS
 from starline.sources.tables import Sources
@@ -174,7 +173,7 @@ def order_rows(src: Sources, columns: Iterable[str]) -> DataFrame:
     order_side = need & set(ORDER_COLUMNS + CUSTOMER_COLUMNS + EMPLOYEE_COLUMNS + SHIPPER_COLUMNS)
     per_order = src.order_details.groupBy("order_id").agg(*line_sums())
     orders = _orders(src, order_side).hint("shuffle_hash")
-    joined = per_order.join(orders, "order_id", "inner").withColumns(order_sums_as_decimals())
+    joined = per_order.join(orders, "order_id", "inner")
     days = F.datediff(F.col("shipped_date"), F.col("order_date"))
     joined = joined.withColumns({
         "days_to_ship": days,

@@ -34,8 +34,8 @@ from starline.functions.measures import (
     SHIPPED_LINE_COUNT,
     is_order_grain,
     kpi_measures,
+    MINOR_UNIT_SCALE,
     line_sums,
-    order_sums_as_decimals,
     measures,
     month_label,
     month_start,
@@ -44,15 +44,6 @@ from starline.functions.measures import (
 )
 
 
-# Columns fixed per order: customer, employee, shipper and date attributes. Any other
-# grouping key (category, product, supplier) can vary between the lines of one order.
-ORDER_LEVEL_KEYS = frozenset((
-    "order_date", "shipped_date", "company_name", "contact_name", "contact_title", "city",
-    "country", "last_name", "employee_name", "title", "hire_date", "employee_city",
-    "shipping_company", "days_to_ship", "_month",
-))
-
-
 def drop_null_keys(sales: DataFrame, keys: Sequence[str]) -> DataFrame:
     cond = None
     for k in keys:
@@ -80,16 +71,19 @@ def order_grain(sales: DataFrame, keys: Sequence[str]) -> DataFrame:
             DAYS_TO_SHIP_TOTAL),
     ]
     if {"unit_price", "quantity", "discount"} <= set(sales.columns):
-        out = sales.groupBy("order_id", *keys).agg(*line_sums(), *day_sums)
-        return out.withColumns(order_sums_as_decimals())
+        return sales.groupBy("order_id", *keys).agg(*line_sums(), *day_sums)
 
-    def line_sum(name: str):
-        present = name in sales.columns
-        return (F.sum(name) if present else F.lit(None).cast("long")).alias(name)
+    def minor_units(name: str):
+        if name not in sales.columns:
+            return F.lit(None).cast("long").alias(name)
+        scaled = F.col(name) * F.lit(10 ** MINOR_UNIT_SCALE[name])
+        return F.sum(scaled.cast("long")).alias(name)
 
+    quantity = F.sum("quantity") if "quantity" in sales.columns else F.lit(None).cast("long")
     return sales.groupBy("order_id", *keys).agg(
-        line_sum("gross_revenue"), line_sum("discount_amount"), line_sum("net_revenue"),
-        line_sum("quantity"), F.count(F.lit(1)).alias(LINE_COUNT), *day_sums)
+        minor_units("gross_revenue"), minor_units("discount_amount"),
+        minor_units("net_revenue"), quantity.alias("quantity"),
+        F.count(F.lit(1)).alias(LINE_COUNT), *day_sums)
 
 
 def _explode_sets(rows: DataFrame, keys: Sequence[str], sets: dict[int, Sequence[str]]
@@ -103,8 +97,8 @@ def _explode_sets(rows: DataFrame, keys: Sequence[str], sets: dict[int, Sequence
         ])
         for i, members in sets.items()
     ])
-    parts = rows.select(*ORDER_GRAIN_COLUMNS, F.explode(variants).alias("_g"))
-    parts = parts.select(*ORDER_GRAIN_COLUMNS, "_g.*")
+    parts = rows.select("order_id", *ORDER_GRAIN_COLUMNS, F.explode(variants).alias("_g"))
+    parts = parts.select("order_id", *ORDER_GRAIN_COLUMNS, "_g.*")
     present = None
     for i, members in sets.items():
         ok = F.col("_set") == i
@@ -122,34 +116,18 @@ def grouping_sets(
 ) -> DataFrame:
     """Measures for several groupings of ``keys`` at once, with exact distinct orders.
 
-    Rows are first reduced to one row per (order, keys). A set that keeps every key that
-    varies within an order (product-level keys) sees each order at most once per group,
-    so those rows feed it directly. A set that drops such a key first re-reduces the rows
-    to one per (order, kept keys). All of this keeps the partitioning by order, so no
-    (group, order) pairs are shuffled: only one partial row per group and task is. The
-    result carries ``_set``, the index of the grouping set.
+    Rows are reduced to one row per (order, keys), repeated once per grouping set with the
+    keys outside the set blanked, and reduced again per (set, keys, order), so each order
+    counts once per group. Every step keeps the partitioning by order: no (group, order)
+    pairs are shuffled, only one partial row per group and task is. The result carries
+    ``_set``, the index of the grouping set.
     """
     grain = order_grain(sales, keys)
-    line_keys = [k for k in keys if k not in ORDER_LEVEL_KEYS]
-    by_kept: dict[tuple[str, ...], dict[int, Sequence[str]]] = {}
-    for i, members in enumerate(sets):
-        kept = tuple(k for k in line_keys if k in members)
-        by_kept.setdefault(kept, {})[i] = members
-    parts = []
-    for kept, members in by_kept.items():
-        rows = grain
-        if kept != tuple(line_keys):
-            level_keys = [k for k in keys if k in ORDER_LEVEL_KEYS or k in kept]
-            rows = grain.groupBy("order_id", *level_keys).agg(
-                *[F.sum(c).alias(c) for c in ORDER_GRAIN_COLUMNS])
-            rows = rows.select("order_id", *ORDER_GRAIN_COLUMNS, *[
-                (F.col(k) if k in level_keys else F.lit(None).cast(grain.schema[k].dataType)
-                 ).alias(k) for k in keys])
-        parts.append(_explode_sets(rows, keys, members))
-    stacked = parts[0]
-    for extra in parts[1:]:
-        stacked = stacked.unionByName(extra)
-    return stacked.groupBy("_set", *keys).agg(*measures(list(measure_names), True))
+    parts = _explode_sets(grain.select("order_id", *keys, *ORDER_GRAIN_COLUMNS), keys,
+                          dict(enumerate(sets)))
+    per_order = parts.groupBy("_set", *keys, "order_id").agg(
+        *[F.sum(c).alias(c) for c in ORDER_GRAIN_COLUMNS])
+    return per_order.groupBy("_set", *keys).agg(*measures(list(measure_names), True))
 
 
 def grouped(
