@@ -177,6 +177,35 @@ def monthly(sales: DataFrame, keys: Sequence[str], measure_names: Sequence[str])
     return out.select(*keys, month_label(F.col("_month")).alias("month"), *measure_names)
 
 
+def kpi_year_over_year(sales: DataFrame) -> DataFrame:
+    """Monthly KPIs beside the same month one year earlier, with net and order growth.
+
+    The monthly series has one row per calendar month, so pairing it with itself shifted
+    by twelve months joins two tables bounded by the calendar, not by the data volume.
+    A month whose previous year has no rows gets NULL previous values and growth.
+    """
+    names = ["gross_revenue", "net_revenue", "orders", "quantity"]
+    dated = drop_null_keys(sales, ["order_date"]).withColumn("_month", month_start())
+    series = grouped(dated, ["_month"], names, order=False)
+    earlier = series.select(
+        F.add_months("_month", 12).alias("_month"),
+        *[F.col(n).alias(f"prev_{n}") for n in names],
+    )
+    out = series.join(earlier, "_month", "left")
+
+    def growth(name: str):
+        now, before = F.col(name).cast("double"), F.col(f"prev_{name}").cast("double")
+        return F.try_divide(now - before, F.abs(before))
+
+    return out.orderBy("_month").select(
+        month_label(F.col("_month")).alias("month"),
+        *names,
+        *[f"prev_{n}" for n in names],
+        growth("net_revenue").alias("net_revenue_growth"),
+        growth("orders").alias("orders_growth"),
+    )
+
+
 def monthly_orders_revenue(sales: DataFrame) -> DataFrame:
     return monthly(sales, [], ["orders", "gross_revenue"])
 

@@ -39,7 +39,7 @@ def load(spark: SparkSession, source_dir: str) -> Sources:
 
 
 # Shared SQL (DuckDB dialect) stating the sales rows over the eight source tables, used by
-# the reference queries of the reports: every line with an order header, left-joined to
+# the SQL statements of the reports: every line with an order header, left-joined to
 # customers, employees, shippers and categorized products.
 SALES_ROWS_SQL = """
 product_dim AS (

@@ -232,7 +232,7 @@ def csv_roundtrip(spark: SparkSession, source_dir: str, out_dir: str | None = No
     return read_csv(spark, folder, ORDER_DETAILS_FACT)
 
 
-# Reference SQL (DuckDB dialect) over the source tables for the results of these jobs.
+# SQL (DuckDB dialect) over the source tables stating the results of these jobs.
 _COUNTS_SQL = """WITH {sales}
 SELECT * FROM (
     SELECT 'order_details_fact' AS table_name, COUNT(*) AS {col} FROM sales

@@ -80,6 +80,32 @@ WHERE (g_cat = 1 OR category_name IS NOT NULL) AND (g_cty = 1 OR country IS NOT
   AND (g_tit = 1 OR title IS NOT NULL)""")
 
 
+def kpi_year_over_year(spark: SparkSession, source_dir: str,
+                       flt: SalesFilter | None = None) -> DataFrame:
+    """Monthly gross, net, orders and quantity beside the same month a year earlier."""
+    cols = ("order_id", "gross_revenue", "net_revenue", "quantity", "order_date")
+    return reports.kpi_year_over_year(_sales(spark, source_dir, cols, flt))
+
+
+KPI_YEAR_OVER_YEAR_SQL = with_sales("""
+, m AS (
+    SELECT date_trunc('month', order_date) AS m, COALESCE(SUM(gross_revenue), 0) AS g,
+           COALESCE(SUM(net_revenue), 0) AS n, COUNT(DISTINCT order_id) AS o,
+           CAST(COALESCE(SUM(quantity), 0) AS BIGINT) AS q
+    FROM sales WHERE order_date IS NOT NULL GROUP BY 1
+)
+SELECT strftime(a.m, '%Y-%m') AS month, a.g AS gross_revenue, a.n AS net_revenue,
+       a.o AS orders, a.q AS quantity, b.g AS prev_gross_revenue, b.n AS prev_net_revenue,
+       b.o AS prev_orders, b.q AS prev_quantity,
+       CASE WHEN b.n IS NULL OR b.n = 0 THEN NULL
+            ELSE (CAST(a.n AS DOUBLE) - CAST(b.n AS DOUBLE)) / abs(CAST(b.n AS DOUBLE)) END
+           AS net_revenue_growth,
+       CASE WHEN b.o IS NULL OR b.o = 0 THEN NULL
+            ELSE (CAST(a.o AS DOUBLE) - CAST(b.o AS DOUBLE)) / abs(CAST(b.o AS DOUBLE)) END
+           AS orders_growth
+FROM m a LEFT JOIN m b ON b.m + INTERVAL 12 MONTH = a.m ORDER BY a.m""")
+
+
 def monthly_kpis_by_country(spark: SparkSession, source_dir: str,
                             flt: SalesFilter | None = None) -> DataFrame:
     cols = (*KPI_INPUTS, "order_date", "country")

@@ -97,7 +97,7 @@ def publish_fact(fact: DataFrame, database: str = DEFAULT_DATABASE) -> int:
 
 
 def read_fact(spark: SparkSession, database: str = DEFAULT_DATABASE) -> DataFrame:
-    """The published fact with its 22 contract columns (the partition column dropped)."""
+    """The published fact with its 22 fact columns (the partition column dropped)."""
     return spark.table(qualified(database, FACT_TABLE)).select(*FACT_COLUMNS)
 
 

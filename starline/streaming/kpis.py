@@ -122,6 +122,6 @@ def streaming_monthly_orders_revenue(spark: SparkSession, source_dir: str,
 
 
 # After all lines are processed the streamed results equal the batch reports without a
-# filter, so their reference SQL is the batch one.
+# filter, so their SQL statement is the batch one.
 STREAMING_KPI_OVERVIEW_SQL = KPI_OVERVIEW_SQL
 STREAMING_MONTHLY_ORDERS_REVENUE_SQL = MONTHLY_ORDERS_REVENUE_SQL

@@ -1,4 +1,4 @@
-"""Every job with a reference SQL statement returns exactly what the SQL returns on DuckDB.
+"""Every job with a SQL statement of its result returns exactly what DuckDB returns for it.
 
 Runs on the smallest scale and on the copy with NULLs, repeated rows and repeated keys;
 the headline reports also at the 0.01 scale. Jobs whose SQL has an ORDER BY are compared
@@ -16,7 +16,7 @@ from starline.plans import publishing as P
 from starline.plans import sales_reports as S
 from starline.streaming import kpis as K
 
-# (job, reference SQL, compare in order)
+# (job, SQL statement of its result, compare in order)
 CASES = {
     "order_details_fact": (M.order_details_fact, M.ORDER_DETAILS_FACT_SQL, False),
     "product_dim": (M.product_dim, M.PRODUCT_DIM_SQL, False),
@@ -28,6 +28,7 @@ CASES = {
     "order_date_bounds": (M.order_date_bounds, M.ORDER_DATE_BOUNDS_SQL, True),
     "kpi_overview": (S.kpi_overview, S.KPI_OVERVIEW_SQL, True),
     "kpi_trend": (S.kpi_trend, S.KPI_TREND_SQL, True),
+    "kpi_year_over_year": (S.kpi_year_over_year, S.KPI_YEAR_OVER_YEAR_SQL, True),
     "kpi_slicer_cube": (S.kpi_slicer_cube, S.KPI_SLICER_CUBE_SQL, False),
     "monthly_kpis_by_country": (S.monthly_kpis_by_country, S.MONTHLY_KPIS_BY_COUNTRY_SQL, True),
     "monthly_kpis_by_category": (S.monthly_kpis_by_category, S.MONTHLY_KPIS_BY_CATEGORY_SQL,
@@ -88,13 +89,13 @@ def cons():
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, cons, name, folder):
+def test_matches_its_sql(spark, cons, name, folder):
     job, sql, ordered = CASES[name]
     assert_same_rows(job(spark, data_dir(folder)), sql, cons[folder], ordered)
 
 
 @pytest.mark.parametrize("name", HEADLINE)
-def test_headline_matches_reference_sql_at_larger_scale(spark, cons, name):
+def test_headline_matches_its_sql_at_larger_scale(spark, cons, name):
     job, sql, ordered = CASES[name]
     assert_same_rows(job(spark, data_dir("sf0.01")), sql, cons["sf0.01"], ordered)
 
