@@ -30,12 +30,14 @@ def overview_page(src: Sources, flt: SalesFilter | None = None) -> Page:
     """KPI cards with their trend, net revenue map, monthly orders, shipping days."""
     sales = filtered_sales(src, (*_KPI_INPUTS, "country", "city", "shipping_company"), flt)
     kpis = reports.kpi_overview(sales)
+    trend = reports.kpi_trend(sales)
     return {
         "kpi_overview": kpis,
         "kpi_cards": labels.kpi_cards(kpis),
-        "kpi_trend": reports.kpi_trend(sales),
+        "kpi_trend": trend,
         "revenue_by_geography": reports.revenue_by_geography(sales),
-        "monthly_orders_revenue": reports.monthly_orders_revenue(sales),
+        # Same months and measures as the trend, so it is a projection, not a second pass.
+        "monthly_orders_revenue": trend.select("month", "orders", "gross_revenue"),
         "shipping_days_by_company": reports.shipping_days_by_company(sales),
     }
 

@@ -241,3 +241,14 @@ def test_order_grain_equals_line_grain(spark, src, fn, cols):
         assert "line_count" not in by_line.columns
         assert by_order.schema == by_line.schema
         assert rows_of(by_order) == rows_of(by_line)
+
+
+def test_overview_page_monthly_panel_equals_its_report(spark):
+    from conftest import data_dir, rows_of
+    from starline.plans import dashboard
+    from starline.sources.tables import read_sources
+    src = read_sources(spark, data_dir("odd"))
+    page = dashboard.overview_page(src, WINDOW.without("start", "end"))
+    cols = ("order_id", "order_date", "gross_revenue")
+    assert rows_of(page["monthly_orders_revenue"]) == rows_of(
+        reports.monthly_orders_revenue(filtered_sales(src, cols)))
