@@ -79,6 +79,14 @@ class SalesFilter:
             return None
         return reduce(lambda a, b: a & b, terms)
 
+    def product_part(self) -> "SalesFilter":
+        """The conditions on product columns (category, product), which vary per line."""
+        return SalesFilter(category=self.category, product=self.product)
+
+    def order_part(self) -> "SalesFilter":
+        """The conditions on columns fixed per order (customer, employee, dates)."""
+        return self.without("category", "product")
+
     def apply(self, sales: DataFrame) -> DataFrame:
         pred = self.predicate()
         return sales if pred is None else sales.where(pred)

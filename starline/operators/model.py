@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starline.functions.measures import (
@@ -147,33 +147,48 @@ ORDER_LEVEL_COLUMNS = frozenset(
     ("order_id", "days_to_ship") + ORDER_COLUMNS + CUSTOMER_COLUMNS + EMPLOYEE_COLUMNS
     + SHIPPER_COLUMNS
 )
+# Keys that can vary between the lines of one order: the product and its attributes.
+LINE_KEY_COLUMNS = frozenset(("product_id",) + PRODUCT_COLUMNS)
 ORDER_GRAIN_MEASURES = frozenset(("gross_revenue", "discount_amount", "net_revenue",
                                   "quantity"))
 
 
 def supports_order_grain(columns: Iterable[str]) -> bool:
-    """True when every column is fixed per order or is a summable line measure."""
-    return set(columns) <= ORDER_LEVEL_COLUMNS | ORDER_GRAIN_MEASURES
-
-
-def order_rows(src: Sources, columns: Iterable[str]) -> DataFrame:
-    """One row per order that has lines: order-level ``columns`` plus the per-order sums.
-
-    Lines are summed per order before they meet the order headers. Each task combines the
-    lines it holds, so the shuffle carries at most one partial row per order and task,
-    however many lines an order has; the join then pairs two sides with unique keys and
-    cannot be skewed. A report grouped by order-level columns counts distinct orders as
-    plain rows, and rollups over orders need no distinct aggregation. Columns that vary
-    within an order (product, category, price) are not available at this grain.
+    """True when every column is an order attribute, a product key or a summable measure."""
+    return set(columns) <= ORDER_LEVEL_COLUMNS | LINE_KEY_COLUMNS | ORDER_GRAIN_MEASURES
+
+
+def order_rows(src: Sources, columns: Iterable[str], line_filter: Column | None = None
+               ) -> DataFrame:
+    """One row per order, or per (order, product keys), with the lines' sums.
+
+    ``columns`` may hold order attributes (customer, employee, shipper, dates) and product
+    keys (product, category, supplier). The lines, after ``line_filter`` (a predicate on
+    product columns), are summed per order and product keys before they meet the order
+    headers. Each task combines the lines it holds, so every shuffle carries at most one
+    partial row per (order, keys) and task, however many lines an order has, and the join
+    to the headers cannot be skewed. The rows always carry ``order_id``: reports reduce
+    them once more per (order, report keys), where they are, and count distinct orders as
+    rows.
     """
-    columns = [c for c in dict.fromkeys(columns) if c not in ORDER_GRAIN_MEASURES]
+    columns = [c for c in dict.fromkeys(["order_id", *columns]) if c not in ORDER_GRAIN_MEASURES]
     if not supports_order_grain(columns):
-        raise ValueError(f"not fixed per order: {sorted(set(columns) - ORDER_LEVEL_COLUMNS)}")
+        extra = set(columns) - ORDER_LEVEL_COLUMNS - LINE_KEY_COLUMNS
+        raise ValueError(f"not an order attribute or product key: {sorted(extra)}")
+    line_keys = [c for c in columns if c in LINE_KEY_COLUMNS]
+    lines = src.order_details
+    prod = [c for c in PRODUCT_COLUMNS if c in line_keys or (
+        line_filter is not None and c in ("category_name", "product_name"))]
+    if prod:
+        dim = product_dim(src).withColumnRenamed("unit_price", "list_price")
+        lines = lines.join(dim.select("product_id", *prod), "product_id", "left")
+    if line_filter is not None:
+        lines = lines.where(line_filter)
+    per_key = lines.groupBy("order_id", *line_keys).agg(*line_sums())
     need = set(columns) | {"order_date", "shipped_date"}
     order_side = need & set(ORDER_COLUMNS + CUSTOMER_COLUMNS + EMPLOYEE_COLUMNS + SHIPPER_COLUMNS)
-    per_order = src.order_details.groupBy("order_id").agg(*line_sums())
     orders = _orders(src, order_side).hint("shuffle_hash")
-    joined = per_order.join(orders, "order_id", "inner")
+    joined = per_key.join(orders, "order_id", "inner")
     days = F.datediff(F.col("shipped_date"), F.col("order_date"))
     joined = joined.withColumns({
         "days_to_ship": days,

@@ -138,14 +138,13 @@ def grouped(
 ) -> DataFrame:
     """Measures per distinct non-NULL key combination, sorted by the keys.
 
-    Line rows are first reduced to one row per (order, keys) where they are (see
+    Rows are first reduced to one row per (order, keys) where they are (see
     ``order_grain``), so distinct orders become a plain row count.
     """
     rows = drop_null_keys(sales, keys)
-    if is_order_grain(sales.columns):
-        out = rows.groupBy(*keys).agg(*measures(list(measure_names), True))
-    elif "order_id" not in sales.columns:
-        out = rows.groupBy(*keys).agg(*measures(list(measure_names)))
+    if "order_id" not in sales.columns:
+        grain = is_order_grain(sales.columns)
+        out = rows.groupBy(*keys).agg(*measures(list(measure_names), grain))
     else:
         out = order_grain(rows, keys).groupBy(*keys).agg(*measures(list(measure_names), True))
     out = out.select(*keys, *measure_names)
@@ -157,6 +156,9 @@ def grouped(
 
 def kpi_overview(sales: DataFrame) -> DataFrame:
     """The six headline KPIs as one row (sums 0 and mean NULL on empty input)."""
+    if "order_id" in sales.columns and is_order_grain(sales.columns):
+        # Rows may be finer than one per order (per product keys): reduce per order first.
+        return order_grain(sales, []).agg(*kpi_measures(True))
     return sales.agg(*kpi_measures(is_order_grain(sales.columns)))
 
 

@@ -17,15 +17,20 @@ def filtered_sales(
 ) -> DataFrame:
     """Sales rows with ``columns`` (plus what the filter reads), filtered by ``flt``.
 
-    When every needed column is fixed per order (customer, employee, shipper, dates) or a
-    summable measure, the rows come at order grain: one row per order with its lines
-    summed, which the reports aggregate to the same results with less data moved. Pass
-    ``lines=True`` for line rows regardless (e.g. for per-line quantiles).
+    When every needed column is an order attribute (customer, employee, shipper, dates),
+    a product key (product, category, supplier) or a summable measure, the rows come at
+    order grain: one row per order and product keys with its lines summed, which the
+    reports aggregate to the same results with less data moved. Pass ``lines=True`` for
+    line rows regardless (e.g. for per-line quantiles).
     """
     flt = flt or NO_FILTER
+    if not lines and supports_order_grain(columns):
+        # Product conditions act on lines before they are summed; the order conditions
+        # read columns fixed per order, which never split an order's row.
+        by_order = flt.order_part()
+        cols = list(dict.fromkeys([*columns, *sorted(by_order.columns())]))
+        return by_order.apply(order_rows(src, cols, flt.product_part().predicate()))
     cols = list(dict.fromkeys([*columns, *sorted(flt.columns())]))
-    if not lines and supports_order_grain(cols):
-        return flt.apply(order_rows(src, cols))
     if {"gross_revenue", "discount_amount", "net_revenue"} & set(cols):
         # The raw line values let reports sum money in exact integer units.
         cols = list(dict.fromkeys([*cols, "unit_price", "quantity", "discount"]))

@@ -101,7 +101,7 @@ FILTER_ALL_ROWS_SQL = V_ORDER_DETAILS_SQL
 
 def slicer_values(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct values offered by the category, country and title slicers."""
-    sales = model.sales_rows(load(spark, source_dir), ["category_name", "country", "title"])
+    sales = model.order_rows(load(spark, source_dir), ["category_name", "country", "title"])
     return reports.slicer_values(sales)
 
 
@@ -116,7 +116,7 @@ SELECT DISTINCT * FROM (
 def hierarchy_slicer_values(spark: SparkSession, source_dir: str) -> DataFrame:
     """Second-level slicer values under each first-level value."""
     cols = ["category_name", "product_name", "country", "city", "title", "employee_name"]
-    return reports.hierarchy_slicer_values(model.sales_rows(load(spark, source_dir), cols))
+    return reports.hierarchy_slicer_values(model.order_rows(load(spark, source_dir), cols))
 
 
 HIERARCHY_SLICER_VALUES_SQL = f"""WITH {SALES_ROWS_SQL}
@@ -129,7 +129,7 @@ SELECT DISTINCT * FROM (
 
 def order_date_bounds(spark: SparkSession, source_dir: str) -> DataFrame:
     """First and last order date over all lines that have an order header."""
-    return reports.order_date_bounds(model.sales_rows(load(spark, source_dir), ["order_date"]))
+    return reports.order_date_bounds(model.order_rows(load(spark, source_dir), ["order_date"]))
 
 
 ORDER_DATE_BOUNDS_SQL = """

@@ -252,3 +252,40 @@ def test_overview_page_monthly_panel_equals_its_report(spark):
     cols = ("order_id", "order_date", "gross_revenue")
     assert rows_of(page["monthly_orders_revenue"]) == rows_of(
         reports.monthly_orders_revenue(filtered_sales(src, cols)))
+
+
+PRODUCT_CASES = [
+    (reports.category_performance, ("order_id", "gross_revenue", "discount_amount",
+                                    "net_revenue", "quantity", "category_name")),
+    (reports.category_product_rollup, ("order_id", "gross_revenue", "discount_amount",
+                                       "net_revenue", "quantity", "category_name",
+                                       "product_name")),
+    (reports.kpi_slicer_cube, ("order_id", "gross_revenue", "discount_amount", "net_revenue",
+                               "quantity", "days_to_ship", "category_name", "country",
+                               "title")),
+    (lambda s: reports.top_k_per_group(s, "category_name", "product_name"),
+     ("order_id", "category_name", "product_name")),
+    (reports.monthly_kpis_by_category, ("order_id", "gross_revenue", "discount_amount",
+                                        "net_revenue", "quantity", "days_to_ship",
+                                        "order_date", "category_name")),
+    (reports.orders_by_product, ("order_id", "product_name")),
+]
+
+PRODUCT_FILTERS = [
+    None,
+    SalesFilter(category="Snacks"),
+    SalesFilter(product="Tea", country="UK"),
+    SalesFilter(category="Drinks", start="1996-11-10", end="1997-12-27", title="Rep"),
+]
+
+
+@pytest.mark.parametrize("flt", PRODUCT_FILTERS)
+@pytest.mark.parametrize("fn, cols", PRODUCT_CASES)
+def test_product_keyed_order_rows_equal_line_rows(spark, src, fn, cols, flt):
+    from conftest import data_dir, rows_of
+    from starline.sources.tables import read_sources
+    for source in (src, read_sources(spark, data_dir("odd"))):
+        by_order = fn(filtered_sales(source, cols, flt))
+        by_line = fn(filtered_sales(source, cols, flt, lines=True))
+        assert by_order.schema == by_line.schema
+        assert sorted(rows_of(by_order), key=str) == sorted(rows_of(by_line), key=str)

@@ -49,7 +49,7 @@ def lines(spark):
     src = load(spark, data_dir("sf0.01"))
     cols = ("order_id", "product_name", "order_date", "gross_revenue", "shipping_company",
             "days_to_ship")
-    return filtered_sales(src, cols).toPandas()
+    return filtered_sales(src, cols, lines=True).toPandas()
 
 
 def test_approx_orders_by_product_within_five_percent(spark, lines):
