@@ -29,13 +29,14 @@ from starline.functions.measures import (
     DAYS_TO_SHIP_TOTAL,
     KPI_NAMES,
     LINE_COUNT,
+    MINOR_UNIT_SCALE,
     ORDER_GRAIN_COLUMNS,
     PERFORMANCE_NAMES,
     SHIPPED_LINE_COUNT,
     is_order_grain,
     kpi_measures,
-    MINOR_UNIT_SCALE,
     line_sums,
+    measure,
     measures,
     month_label,
     month_start,
@@ -489,7 +490,7 @@ def approx_orders_by_month(sales: DataFrame, rsd: float = 0.01) -> DataFrame:
     rows = drop_null_keys(sales, ["order_date"]).withColumn("_month", month_start())
     out = rows.groupBy("_month").agg(
         F.approx_count_distinct("order_id", rsd).alias("approx_orders"),
-        sum_or_zero("gross_revenue"),
+        measure("gross_revenue", is_order_grain(sales.columns)),
     )
     return out.orderBy("_month").select(
         month_label(F.col("_month")).alias("month"), "approx_orders", "gross_revenue"

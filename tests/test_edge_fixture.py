@@ -225,6 +225,7 @@ GRAIN_CASES = [
                                    "net_revenue", "quantity", "country", "city")),
     (reports.revenue_per_order_by_employee, ("order_id", "employee_name", "net_revenue")),
     (reports.title_waterfall, ("title", "net_revenue")),
+    (reports.approx_orders_by_month, ("order_id", "order_date", "gross_revenue")),
     (lambda s: reports.sales_by_date_role(s, "hire"),
      ("order_id", "gross_revenue", "discount_amount", "net_revenue", "quantity",
       "days_to_ship", "hire_date")),
