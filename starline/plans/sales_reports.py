@@ -50,6 +50,23 @@ def kpi_cards(spark: SparkSession, source_dir: str,
     return labels.kpi_cards(kpi_overview(spark, source_dir, flt))
 
 
+def _card_sql(col: str) -> str:
+    return (f"CASE WHEN CAST({col} AS DOUBLE) >= 1000 "
+            f"THEN printf('%.1fK', CAST({col} AS DOUBLE) / 1000) "
+            f"ELSE printf('%.0f', CAST({col} AS DOUBLE)) END")
+
+
+KPI_CARDS_SQL = with_sales(f"""
+, k AS (SELECT {KPI_SELECT_SQL} FROM sales)
+SELECT {_card_sql("gross_revenue")} AS gross_label,
+       {_card_sql("discount_amount")} AS discount_label,
+       {_card_sql("net_revenue")} AS net_label,
+       format('{{:,}}', orders) AS orders_label,
+       {_card_sql("quantity")} AS quantity_label,
+       printf('%.2f', avg_days_to_ship) AS avg_days_label
+FROM k""")
+
+
 def kpi_trend(spark: SparkSession, source_dir: str,
               flt: SalesFilter | None = None) -> DataFrame:
     """The six KPIs per order month (``yyyy-MM``), the sparkline series."""

@@ -27,6 +27,7 @@ CASES = {
     "hierarchy_slicer_values": (M.hierarchy_slicer_values, M.HIERARCHY_SLICER_VALUES_SQL, True),
     "order_date_bounds": (M.order_date_bounds, M.ORDER_DATE_BOUNDS_SQL, True),
     "kpi_overview": (S.kpi_overview, S.KPI_OVERVIEW_SQL, True),
+    "kpi_cards": (S.kpi_cards, S.KPI_CARDS_SQL, True),
     "kpi_trend": (S.kpi_trend, S.KPI_TREND_SQL, True),
     "kpi_year_over_year": (S.kpi_year_over_year, S.KPI_YEAR_OVER_YEAR_SQL, True),
     "kpi_slicer_cube": (S.kpi_slicer_cube, S.KPI_SLICER_CUBE_SQL, False),
