@@ -101,8 +101,8 @@ def _shingle_sets(batch: pa.RecordBatch, words: int) -> Iterator[np.ndarray]:
 
 
 def _groups(n: int) -> int:
-    """Groups into which a set's hashes fall: a power of two, about 8 hashes in each."""
-    return 1 << min(12, max(4, (n // 8).bit_length()))
+    """Groups into which a set's hashes fall: a power of two, 2 to 4 hashes in each."""
+    return 1 << max(2, (n // 4).bit_length())
 
 
 def _points(words: int, percent: int) -> Callable:
@@ -116,7 +116,7 @@ def _points(words: int, percent: int) -> Callable:
                     groups = _groups(n)
                     counts = np.bincount((s >> np.uint64(20)).astype(np.int64) & (groups - 1), minlength=groups)
                     other = mixed(s + np.uint64(0x632BE59BD9B4E019))
-                    rows.append((n, s.sum().view(np.int64), other.sum().view(np.int64), s[:prefix].view(np.int64), counts.astype(np.uint32).tobytes()))
+                    rows.append((n, s.sum().view(np.int64), other.sum().view(np.int64), s[:prefix].view(np.int64), counts.astype(np.uint8).tobytes()))
                 columns = list(zip(*rows, strict=True))
                 yield pa.record_batch(
                     [part.column("doc_id"), *(pa.array(c, pa.int64()) for c in columns[:3]), pa.array(columns[3], pa.list_(pa.int64())), pa.array(columns[4], pa.binary())],
@@ -169,17 +169,23 @@ def _candidates(classes: DataFrame, percent: int) -> DataFrame:
 
 
 def _cell_edges(cell: pa.Table, percent: int) -> Iterator[pa.RecordBatch]:
+    """Candidate edges of a cell, found separately for each fineness of the count vectors.
+
+    Vectors of one fineness meet each other and, folded, the smallest sets of the next one.
+    A larger set can't be as similar as asked.
+    """
     ids, sizes = cell.column("id").to_numpy(), cell.column("n").to_numpy()
-    raw = cell.column("counts").to_pylist()
-    # Sorted by size: a step of more than the asked ratio parts documents that can't link.
-    cuts = np.flatnonzero(sizes[1:] * percent > sizes[:-1] * 100) + 1
-    for a, b in zip([0, *cuts], [*cuts, len(ids)], strict=True):
-        if b - a < 2:
+    counts = [np.frombuffer(x, np.uint8) for x in cell.column("counts").to_pylist()]
+    groups = np.array([len(c) for c in counts])
+    for g in np.unique(groups):
+        own = groups == g
+        among = np.flatnonzero(own | ((groups == 2 * g) & (sizes * percent <= sizes[own].max() * 100)))
+        if len(among) < 2:
             continue
-        tree = CountTree([np.frombuffer(x, np.uint32) for x in raw[a:b]], sizes[a:b], percent)
-        left, right = _spanning_edges(b - a, tree.near)
+        tree = CountTree([counts[k] for k in among], sizes[among], own[among], percent)
+        left, right = _spanning_edges(len(among), tree.near)
         if left:
-            yield pa.record_batch([ids[a:b][left], ids[a:b][right]], names=["a", "b"])
+            yield pa.record_batch([ids[among[left]], ids[among[right]]], names=["a", "b"])
 
 
 class CountTree:
@@ -189,12 +195,12 @@ class CountTree:
     it overlaps a query in more than the summed minima of their counts.
     """
 
-    def __init__(self, counts: list[np.ndarray], sizes: np.ndarray, percent: int) -> None:
+    def __init__(self, counts: list[np.ndarray], sizes: np.ndarray, own: np.ndarray, percent: int) -> None:
         groups = min(map(len, counts))  # finer vectors fold onto the coarsest: groups are low bits
-        points = np.stack([c.reshape(-1, groups).sum(axis=0) for c in counts]).astype(np.int32)
+        points = np.stack([c if len(c) == groups else c.reshape(-1, groups).sum(axis=0, dtype=np.uint8) for c in counts])
         # Neighbours in the leaves are alike in size and in their first groups.
-        self.order = np.lexsort((*points[:, :4].T, sizes.astype(np.float64) // max(1, sizes.max() // 16)))
-        self.points, self.sizes, self.percent = points, sizes, percent
+        self.order = np.lexsort((*points[:, :4].T, sizes * 16 // max(1, sizes.max())))
+        self.points, self.sizes, self.own, self.percent = points, sizes, own, percent
         self.levels = [(points[self.order], sizes[self.order])]
         while len(self.levels[-1][0]) > FANOUT:
             high, low = self.levels[-1]
@@ -202,13 +208,19 @@ class CountTree:
             self.levels.append((np.maximum.reduceat(high, starts), np.minimum.reduceat(low, starts)))
 
     def near(self, i: int, wanted: np.ndarray) -> np.ndarray:
-        """Of the points marked in ``wanted``, those that may be as similar to point i as asked."""
+        """Of the points marked in ``wanted``, those that may be as similar to point i as asked.
+
+        Two points that aren't ``own`` are left to the tree of their own fineness.
+        """
+        if not self.own[i]:
+            wanted = wanted & self.own
         at = np.arange(len(self.levels[-1][0]))
         for depth in range(len(self.levels) - 1, -1, -1):
             high, low = self.levels[depth]
             if depth == 0:
                 at = at[wanted[self.order[at]]]
-            bound = np.minimum(high[at], self.points[i]).sum(axis=1)
+                at = at[low[at] * self.percent <= self.sizes[i] * 100]
+            bound = np.minimum(high[at], self.points[i]).sum(axis=1, dtype=np.int64)
             at = at[bound * (100 + self.percent) >= self.percent * (self.sizes[i] + low[at])]
             if depth:
                 at = (at[:, None] * FANOUT + np.arange(FANOUT)).ravel()
