@@ -48,11 +48,11 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and positions of the personal data in each document."""
     found = personal_data.find_personal_data(_table(spark, folder, "documents").select("doc_id", "text")).drop("text")
     kinds = ("email", "ip", "card", "phone")
-    base = F.filter("pii", lambda s: s["kind"].isin(*kinds))
+    of = lambda *wanted: F.filter("pii", lambda s: s["kind"].isin(*wanted))
     return found.select(
         "doc_id",
-        *(F.size(F.filter("pii", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in kinds),
-        F.sha2(personal_data.span_list(base), 256).alias("base_sha256"),
+        *(F.size(of(k)).cast("long").alias(f"n_{k}") for k in kinds),
+        F.sha2(personal_data.span_list(of(*kinds)), 256).alias("base_sha256"),
         personal_data.span_list(F.col("pii")).alias("spans"),
     )
 
