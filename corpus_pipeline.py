@@ -35,7 +35,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents drawn so that each source has its target share; some come twice, some are cut."""
-    return mixing.mixed_texts(docs)
+    return mixing.mixed_texts(docs, shards=sharding.SHARDS)
 
 
 def shard(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

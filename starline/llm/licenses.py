@@ -68,7 +68,7 @@ def license_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     votes = (
         grams.join(F.broadcast(_template_grams(docs)), "gram")
         .groupBy("id", "template", "label", "exact", "n_grams", (F.col("i") - F.col("j")).alias("diagonal"))
-        .agg(F.bit_count(F.bit_or(F.shiftleft(F.lit(1).cast("long"), F.col("j")))).alias("votes"))
+        .agg(F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("j")))).alias("votes"))
     )
     # Neighbouring diagonals are one notice. An exact phrase allows no slip.
     order = Window.partitionBy("id", "template").orderBy("diagonal")
