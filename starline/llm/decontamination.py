@@ -58,8 +58,9 @@ def build_index(docs: DataFrame, items: DataFrame) -> DataFrame:
     return written(places.select(F.xxhash64("word").alias("term"), "doc_id", "at").join(terms, "term"), "postings")
 
 
-def with_words(rows: DataFrame, id_col: str) -> DataFrame:
-    return rows.select(F.col(id_col), plain_words(F.col("text")).alias("words"))
+def with_words(rows: DataFrame, *others: str) -> DataFrame:
+    """The plain words of each text, beside other columns."""
+    return rows.select(*others, plain_words(F.col("text")).alias("words"))
 
 
 def phrase_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -89,8 +90,10 @@ def phrase_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW)
         .agg(F.collect_set(F.struct((F.col("at") - F.col("anchor")).alias("start"), "length", "code")).alias("c"))
     )
     same = lambda c: F.xxhash64(F.slice("words", c["start"] + 1, c["length"])) == c["code"]
-    found = words.join(candidates, "doc_id", "left").select(
-        "doc_id", F.size("words").alias("n_words"), F.array_sort(F.filter("c", same)).alias("found")
+    # The text travels to its candidates, not its words: it packs better.
+    found = (
+        with_words(docs.select("doc_id", "text").join(candidates, "doc_id", "left"), "doc_id", "c")
+        .select("doc_id", F.size("words").alias("n_words"), F.array_sort(F.filter("c", same)).alias("found"))
     )
     found = written(found.select("doc_id", "n_words", _covered("found").alias("n_hit"), F.col("found.code").alias("codes")), "phrases")
     of_item = windows.select("code", F.col("item_id.item_id").cast("string").alias("item")).distinct()
