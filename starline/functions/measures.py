@@ -8,8 +8,6 @@ no line has both dates.
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType
@@ -73,8 +71,7 @@ SUM_TYPES = {
 }
 
 # Columns of order-grain rows (one row per order, lines already summed): the per-order
-# sums keep their measure names (money as integer minor units, see MINOR_UNIT_SCALE),
-# plus the counts needed for exact line-weighted means.
+# sums keep their measure names, plus the counts needed for exact line-weighted means.
 LINE_COUNT = "line_count"
 SHIPPED_LINE_COUNT = "shipped_line_count"
 DAYS_TO_SHIP_TOTAL = "days_to_ship_total"
@@ -82,51 +79,20 @@ ORDER_GRAIN_COLUMNS = ("gross_revenue", "discount_amount", "net_revenue", "quant
                        LINE_COUNT, SHIPPED_LINE_COUNT, DAYS_TO_SHIP_TOTAL)
 
 
-# Largest line value (in cents) summed as an integer: a line of ten billion or more fails
-# the job instead of risking an integer overflow in the per-order sums below.
-MAX_LINE_CENTS = 10**12
-
-
-def _line_cents() -> Column:
-    """Price times quantity in whole cents, as an exact integer (the price has 2 decimals)."""
-    cents = (F.col("unit_price") * F.lit(100)).cast("long") * F.col("quantity").cast("long")
-    too_big = F.abs(F.col("unit_price").cast("double") * F.col("quantity")) >= MAX_LINE_CENTS / 100
-    return F.when(too_big, F.raise_error(F.lit("order line too large to sum in cents"))
-                  ).otherwise(cents)
-
-
 def line_sums() -> list[Column]:
     """Per-order sums of the line measures; ``measure(..., order_grain=True)`` totals them.
 
-    Money is summed in exact integer minor units (cents for gross revenue, millionths for
-    the discount and net amounts, whose discount rate has 4 decimals): integer sums are
-    several times cheaper than wide-decimal sums, and the values are the same. ANSI mode
-    (Spark's default) turns any integer overflow into an error instead of a wrong total.
+    Money stays decimal, so a line or an order of any value is summed exactly.
     """
-    cents = _line_cents()
-    basis_points = (F.col("discount") * F.lit(10000)).cast("long")
-    discount_millionths = cents * basis_points
     return [
-        F.sum(cents).alias("gross_revenue"),
-        F.sum(discount_millionths).alias("discount_amount"),
-        F.sum(cents * F.lit(10000) - discount_millionths).alias("net_revenue"),
+        F.sum(gross_revenue_col()).alias("gross_revenue"),
+        F.sum(discount_amount_col()).alias("discount_amount"),
+        F.sum(net_revenue_col()).alias("net_revenue"),
         F.sum("quantity").alias("quantity"),
         F.count(F.lit(1)).alias(LINE_COUNT),
     ]
 
 
-# Decimal places of the integer units order-grain rows keep money in: cents for gross
-# revenue, millionths for the discount and net amounts.
-MINOR_UNIT_SCALE = {"gross_revenue": 2, "discount_amount": 6, "net_revenue": 6}
-
-
-def money_from_minor_units(name: str, total: Column) -> Column:
-    """Exact decimal of an integer amount of minor units, as the line-sum type."""
-    scale = MINOR_UNIT_SCALE[name]
-    unit = F.lit(Decimal(1).scaleb(-scale)).cast(DecimalType(scale, scale))
-    return (total * unit).cast(SUM_TYPES[name])
-
-
 def is_order_grain(df_columns: list[str]) -> bool:
     return LINE_COUNT in df_columns
 
@@ -139,12 +105,9 @@ def measure(name: str, order_grain: bool = False) -> Column:
     days over lines divided by the number of lines with a value.
     """
     if name in SUM_TYPES:
-        if order_grain and name in MINOR_UNIT_SCALE:
-            # Per-order integer amounts are totalled as decimals, which cannot overflow.
-            total = F.sum(F.col(name).cast(DecimalType(20, 0)))
+        if order_grain:
             dtype = SUM_TYPES[name]
-            return F.coalesce(money_from_minor_units(name, total), F.lit(0).cast(dtype)
-                              ).alias(name)
+            return F.coalesce(F.sum(name).cast(dtype), F.lit(0).cast(dtype)).alias(name)
         return F.coalesce(F.sum(name), F.lit(0)).alias(name)
     if name == "orders":
         if order_grain:

@@ -30,6 +30,8 @@ _EQUALITY_COLUMNS = {
 
 
 def _as_date(value: DateLike) -> dt.date | None:
+    if isinstance(value, dt.datetime):
+        return value.date()
     if value is None or isinstance(value, dt.date):
         return value
     return dt.date.fromisoformat(value)

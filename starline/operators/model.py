@@ -131,10 +131,7 @@ def sales_rows(src: Sources, columns: Iterable[str] = VIEW_COLUMNS) -> DataFrame
         dim = product_dim(src).withColumnRenamed("unit_price", "list_price")
         lines = lines.join(dim.select("product_id", *prod), "product_id", "left")
     order_side = need & set(ORDER_COLUMNS + CUSTOMER_COLUMNS + EMPLOYEE_COLUMNS + SHIPPER_COLUMNS)
-    # Lines and order headers both grow with the business: never broadcast either. A
-    # shuffled hash join builds on the header side, whose key is unique, so no build
-    # partition can be skewed; nothing needs sorting.
-    orders = _orders(src, order_side).hint("shuffle_hash")
+    orders = _orders(src, order_side)  # grows with the business: Spark picks the join by size
     fact = lines.join(orders, "order_id", "inner")
     derived = {k: v for k, v in derived_columns().items() if k in need}
     if derived:
@@ -187,7 +184,7 @@ def order_rows(src: Sources, columns: Iterable[str], line_filter: Column | None
     per_key = lines.groupBy("order_id", *line_keys).agg(*line_sums())
     need = set(columns) | {"order_date", "shipped_date"}
     order_side = need & set(ORDER_COLUMNS + CUSTOMER_COLUMNS + EMPLOYEE_COLUMNS + SHIPPER_COLUMNS)
-    orders = _orders(src, order_side).hint("shuffle_hash")
+    orders = _orders(src, order_side)
     joined = per_key.join(orders, "order_id", "inner")
     days = F.datediff(F.col("shipped_date"), F.col("order_date"))
     joined = joined.withColumns({

@@ -29,7 +29,6 @@ from starline.functions.measures import (
     DAYS_TO_SHIP_TOTAL,
     KPI_NAMES,
     LINE_COUNT,
-    MINOR_UNIT_SCALE,
     ORDER_GRAIN_COLUMNS,
     PERFORMANCE_NAMES,
     SHIPPED_LINE_COUNT,
@@ -59,7 +58,7 @@ def order_grain(sales: DataFrame, keys: Sequence[str]) -> DataFrame:
     Takes line rows or order-grain rows. Both come partitioned by ``order_id`` out of the
     order join, and grouping by ``order_id`` plus other columns keeps that partitioning,
     so this step runs where the rows already are, without a shuffle. Line rows that carry
-    the raw price, quantity and discount are summed in exact integer minor units.
+    the raw price, quantity and discount are summed from those.
     """
     if is_order_grain(sales.columns):
         return sales.groupBy("order_id", *keys).agg(
@@ -74,16 +73,12 @@ def order_grain(sales: DataFrame, keys: Sequence[str]) -> DataFrame:
     if {"unit_price", "quantity", "discount"} <= set(sales.columns):
         return sales.groupBy("order_id", *keys).agg(*line_sums(), *day_sums)
 
-    def minor_units(name: str):
-        if name not in sales.columns:
-            return F.lit(None).cast("long").alias(name)
-        scaled = F.col(name) * F.lit(10 ** MINOR_UNIT_SCALE[name])
-        return F.sum(scaled.cast("long")).alias(name)
+    def total(name: str):
+        present = F.sum(name) if name in sales.columns else F.lit(None).cast("long")
+        return present.alias(name)
 
-    quantity = F.sum("quantity") if "quantity" in sales.columns else F.lit(None).cast("long")
     return sales.groupBy("order_id", *keys).agg(
-        minor_units("gross_revenue"), minor_units("discount_amount"),
-        minor_units("net_revenue"), quantity.alias("quantity"),
+        *[total(n) for n in ("gross_revenue", "discount_amount", "net_revenue", "quantity")],
         F.count(F.lit(1)).alias(LINE_COUNT), *day_sums)
 
 
@@ -543,3 +538,42 @@ def order_date_bounds(sales: DataFrame) -> DataFrame:
     return sales.agg(
         F.min("order_date").alias("min_order_date"), F.max("order_date").alias("max_order_date")
     )
+
+
+# ---------------------------------------------------------------- customers and shipping
+
+
+def customer_ranking(sales: DataFrame, k: int = 5) -> DataFrame:
+    """Net revenue, orders and revenue per order of each company; the first and last k ranked.
+
+    The ranks come from two top-k plans of k rows each and are joined back by name, so the
+    companies are never sorted in one task for them.
+    """
+    companies = grouped(sales, ["company_name"], ["net_revenue", "orders"], order=False)
+
+    def ranked(name: str, descending: bool) -> DataFrame:
+        first = F.desc("net_revenue") if descending else F.asc("net_revenue")
+        place = F.row_number().over(Window.orderBy(first, "company_name"))
+        best = top_k(companies, "company_name", "net_revenue", k, descending)
+        return F.broadcast(best.select("company_name", place.alias(name)))  # k rows
+
+    out = companies.join(ranked("top_rank", True), "company_name", "left").join(
+        ranked("bottom_rank", False), "company_name", "left")
+    return out.select(
+        "company_name", "net_revenue", "orders",
+        revenue_per_order(F.col("net_revenue"), F.col("orders")).alias("revenue_per_order"),
+        "top_rank", "bottom_rank",
+    ).orderBy(F.desc("net_revenue"), "company_name")
+
+
+def late_shipments(orders: DataFrame, late_after: int = 14) -> DataFrame:
+    """Late lines and orders and unshipped orders per shipper, from rows of one per order.
+
+    Late means shipped more than ``late_after`` days after the order date.
+    """
+    late = F.coalesce(F.col("days_to_ship") > late_after, F.lit(False))
+    return drop_null_keys(orders, ["shipping_company"]).groupBy("shipping_company").agg(
+        F.coalesce(F.sum(F.when(late, F.col(LINE_COUNT))), F.lit(0)).alias("late_lines"),
+        F.count_if(late).alias("late_orders"),
+        F.count_if(F.col("shipped_date").isNull()).alias("unshipped_orders"),
+    ).orderBy("shipping_company")

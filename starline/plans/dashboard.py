@@ -25,6 +25,17 @@ _KPI_INPUTS = ("order_id", *MONEY, "quantity", "days_to_ship", "order_date")
 
 Page = dict[str, DataFrame]
 
+UNRANKED = ("revenue_by_geography", "stock_rollup")
+# Order of the rows of each panel that its report doesn't sort by its first column.
+RANKING = {
+    "shipping_days_by_company": ("avg_days_to_ship IS NULL", "avg_days_to_ship", "shipping_company"),
+    "top_products": ("-orders", "product_name"),
+    "bottom_products": ("orders", "product_name"),
+    "top_employees": ("-orders", "employee_name"),
+    "bottom_employees": ("orders", "employee_name"),
+    "revenue_per_order_by_employee": ("-revenue_per_order", "employee_name"),
+}
+
 
 def overview_page(src: Sources, flt: SalesFilter | None = None) -> Page:
     """KPI cards with their trend, net revenue map, monthly orders, shipping days."""
@@ -70,8 +81,8 @@ def employees_page(src: Sources, flt: SalesFilter | None = None) -> Page:
 def _panel_rows(panel: str, df: DataFrame) -> DataFrame:
     """One row per (report row, measure): text keys joined as the item, numbers as values.
 
-    Reports are small aggregates (one row per category, title, month, ...), so numbering
-    their rows with an unpartitioned window is cheap.
+    Positions follow the order of the report. The map and the stock table have none: they
+    have a row per city or product, and no ranking to keep. All other panels are short.
     """
     numeric = [f.name for f in df.schema.fields
                if f.dataType.typeName() in ("decimal", "long", "integer", "double")]
@@ -79,8 +90,9 @@ def _panel_rows(panel: str, df: DataFrame) -> DataFrame:
     item: Column = (F.concat_ws(" / ", *[F.coalesce(F.col(k).cast("string"), F.lit("All"))
                                           for k in keys]) if keys and numeric else F.lit(""))
     metrics = numeric or keys
-    ordered = df.withColumn("_pos", F.row_number().over(Window.orderBy(
-        *[F.asc_nulls_first(c) for c in df.columns])))
+    rank = None if panel in UNRANKED else RANKING.get(panel, tuple(df.columns[:1]))
+    place = F.row_number().over(Window.orderBy(*map(F.expr, rank))) if rank else F.lit(None)
+    ordered = df.withColumn("_pos", place.cast("int"))
     stacked = ordered.select(
         "_pos",
         item.alias("item"),
@@ -94,7 +106,7 @@ def _panel_rows(panel: str, df: DataFrame) -> DataFrame:
             for m in metrics
         ])).alias("_m"),
     )
-    return stacked.select(F.lit(panel).alias("panel"), F.col("_pos").cast("int").alias(
+    return stacked.select(F.lit(panel).alias("panel"), F.col("_pos").alias(
         "position"), "item", "_m.metric", "_m.value", "_m.label")
 
 

@@ -485,3 +485,45 @@ SALES_BY_SUPPLIER_SQL = with_sales(f"""
 SELECT per.supplier_id, s.company_name AS supplier_name, s.country AS supplier_country,
        orders, quantity, gross_revenue, discount_amount, net_revenue
 FROM per LEFT JOIN suppliers s ON per.supplier_id = s.supplier_id ORDER BY 1""")
+
+
+# ---------------------------------------------------------------- customers and shipping
+
+
+def customer_ranking(spark: SparkSession, source_dir: str,
+                     flt: SalesFilter | None = None, k: int = 5) -> DataFrame:
+    """Net revenue, orders and revenue per order of each company, with the top and bottom k."""
+    cols = ("order_id", "net_revenue", "company_name")
+    return reports.customer_ranking(_sales(spark, source_dir, cols, flt), k)
+
+
+CUSTOMER_RANKING_SQL = with_sales("""
+, per AS (
+    SELECT company_name, COALESCE(SUM(net_revenue), 0) AS net_revenue,
+           COUNT(DISTINCT order_id) AS orders
+    FROM sales WHERE company_name IS NOT NULL GROUP BY 1
+), ranked AS (
+    SELECT *, ROW_NUMBER() OVER (ORDER BY net_revenue DESC, company_name) AS t,
+           ROW_NUMBER() OVER (ORDER BY net_revenue, company_name) AS b
+    FROM per
+)
+SELECT company_name, net_revenue, orders,
+       CAST(net_revenue AS DOUBLE) / orders AS revenue_per_order,
+       CASE WHEN t <= 5 THEN CAST(t AS INTEGER) END AS top_rank,
+       CASE WHEN b <= 5 THEN CAST(b AS INTEGER) END AS bottom_rank
+FROM ranked ORDER BY net_revenue DESC, company_name""")
+
+
+def late_shipments_by_shipper(spark: SparkSession, source_dir: str,
+                              flt: SalesFilter | None = None,
+                              late_after: int = 14) -> DataFrame:
+    """Lines and orders shipped late and orders not shipped yet, per shipping company."""
+    cols = ("order_id", "shipping_company", "shipped_date", "days_to_ship")
+    return reports.late_shipments(_sales(spark, source_dir, cols, flt), late_after)
+
+
+LATE_SHIPMENTS_BY_SHIPPER_SQL = with_sales("""
+SELECT shipping_company, COUNT(*) FILTER (days_to_ship > 14) AS late_lines,
+       COUNT(DISTINCT order_id) FILTER (days_to_ship > 14) AS late_orders,
+       COUNT(DISTINCT order_id) FILTER (shipped_date IS NULL) AS unshipped_orders
+FROM sales WHERE shipping_company IS NOT NULL GROUP BY 1 ORDER BY 1""")

@@ -6,7 +6,7 @@ readable and a rerun simply writes another version. Old version folders are left
 removing them is a retention decision for the table's owner.
 
 The fact table is partitioned by ``order_month`` (``yyyy-MM`` of the order date, or
-``undated``). Reports with a date range prune months, and an incremental merge rewrites
+``undated``). ``read_sales_view`` reads only the months of a date range, and an incremental merge rewrites
 only the months its orders touch: new month folders are written next to the old ones and
 each partition is re-pointed with one catalog update.
 """
@@ -15,10 +15,14 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
+from posixpath import dirname
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from starline.operators.filters import NO_FILTER, SalesFilter
+from starline.operators.model import view_over
 from starline.schemas import FACT_COLUMNS, PRODUCT_DIM, SUPPLIERS_DIM, VIEW_PRODUCT_COLUMNS
 
 DEFAULT_DATABASE = "sales_mart"
@@ -83,6 +87,8 @@ def publish_table(df: DataFrame, database: str, name: str,
     """Replace table ``database.name`` with the rows of ``df``; return the row count."""
     spark = df.sparkSession
     path = _new_version(spark, database, name)
+    if partition_by:  # each value's rows meet in few tasks, so files follow the data's size
+        df = df.hint("rebalance", partition_by)
     rows = _write_counted(df, path, partition_by)
     _register(spark, database, name, path, df, partition_by)
     return rows
@@ -96,9 +102,31 @@ def publish_fact(fact: DataFrame, database: str = DEFAULT_DATABASE) -> int:
     return publish_table(fact_with_partition(fact), database, FACT_TABLE, PARTITION_COLUMN)
 
 
-def read_fact(spark: SparkSession, database: str = DEFAULT_DATABASE) -> DataFrame:
-    """The published fact with its 22 fact columns (the partition column dropped)."""
-    return spark.table(qualified(database, FACT_TABLE)).select(*FACT_COLUMNS)
+def read_fact(spark: SparkSession, database: str = DEFAULT_DATABASE,
+              months: tuple[str, str] | None = None) -> DataFrame:
+    """The 22 fact columns of the fact as published now, whatever is published later.
+
+    A table name is looked up when a query runs, so the result reads the folders of the
+    current version instead; versions are never deleted here. ``months`` (first and last
+    ``yyyy-MM``) leaves all other months' folders unread.
+    """
+    table = spark.table(qualified(database, FACT_TABLE))
+    if months:
+        table = table.where(F.col(PARTITION_COLUMN).between(*months))
+    folders = sorted({unquote(dirname(f)) for f in table.inputFiles()})
+    if not folders:
+        return table.select(*FACT_COLUMNS).limit(0)
+    return spark.read.schema(table.select(*FACT_COLUMNS).schema).parquet(*folders)
+
+
+def read_sales_view(spark: SparkSession, flt: SalesFilter = NO_FILTER,
+                    database: str = DEFAULT_DATABASE) -> DataFrame:
+    """The published sales rows that ``flt`` keeps; a date range reads only its months."""
+    months = None
+    if flt.date_range_set:
+        months = flt.start.strftime("%Y-%m"), flt.end.strftime("%Y-%m")
+    products = spark.table(qualified(database, PRODUCT_TABLE))
+    return flt.apply(view_over(read_fact(spark, database, months), products))
 
 
 def create_sales_view(spark: SparkSession, database: str = DEFAULT_DATABASE) -> None:
@@ -195,7 +223,7 @@ def merge_fact_orders(batch: DataFrame, database: str = DEFAULT_DATABASE) -> int
     rewritten = kept.select(*new_rows.columns).unionByName(new_rows)
     root = ensure_database(spark, database)
     path = f"{root}/{FACT_TABLE}/m-{uuid.uuid4().hex[:12]}"
-    rewritten.write.mode("errorifexists").partitionBy(PARTITION_COLUMN).parquet(path)
+    rewritten.hint("rebalance", PARTITION_COLUMN).write.mode("errorifexists").partitionBy(PARTITION_COLUMN).parquet(path)
     written = {r[0] for r in spark.read.parquet(path).select(PARTITION_COLUMN).distinct().collect()}
     for month in touched:
         spec = f"PARTITION ({quote(PARTITION_COLUMN)} = '{month}')"

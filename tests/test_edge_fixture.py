@@ -234,7 +234,7 @@ GRAIN_CASES = [
 
 @pytest.mark.parametrize("fn, cols", GRAIN_CASES)
 def test_order_grain_equals_line_grain(spark, src, fn, cols):
-    from conftest import data_dir, rows_of
+    from sales_data import data_dir, rows_of
     from starline.sources.tables import read_sources
     for source in (src, read_sources(spark, data_dir("odd"))):
         by_order = fn(filtered_sales(source, cols))
@@ -245,7 +245,7 @@ def test_order_grain_equals_line_grain(spark, src, fn, cols):
 
 
 def test_overview_page_monthly_panel_equals_its_report(spark):
-    from conftest import data_dir, rows_of
+    from sales_data import data_dir, rows_of
     from starline.plans import dashboard
     from starline.sources.tables import read_sources
     src = read_sources(spark, data_dir("odd"))
@@ -283,7 +283,7 @@ PRODUCT_FILTERS = [
 @pytest.mark.parametrize("flt", PRODUCT_FILTERS)
 @pytest.mark.parametrize("fn, cols", PRODUCT_CASES)
 def test_product_keyed_order_rows_equal_line_rows(spark, src, fn, cols, flt):
-    from conftest import data_dir, rows_of
+    from sales_data import data_dir, rows_of
     from starline.sources.tables import read_sources
     for source in (src, read_sources(spark, data_dir("odd"))):
         by_order = fn(filtered_sales(source, cols, flt))

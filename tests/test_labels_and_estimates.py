@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from sales_data import data_dir
 from starline.functions import labels
 from starline.operators import reports
 from starline.plans import sales_reports as S

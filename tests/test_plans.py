@@ -8,7 +8,7 @@ import io
 
 import pytest
 
-from conftest import data_dir
+from sales_data import data_dir
 from starline.operators.filters import SalesFilter
 from starline.plans import check_jobs as C
 from starline.plans import dashboard as D

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from conftest import data_dir, rows_of
+from sales_data import data_dir, rows_of
 from starline.operators import checks, model
 from starline.plans import publishing as P
 from starline.sources import catalog

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, data_dir, duck
+from sales_data import assert_same_rows, data_dir, duck
 from starline.plans import check_jobs as C
 from starline.plans import model_jobs as M
 from starline.plans import publishing as P
@@ -60,6 +60,8 @@ CASES = {
     "title_waterfall": (S.title_waterfall, S.TITLE_WATERFALL_SQL, True),
     "sales_by_date_role": (S.sales_by_date_role, S.SALES_BY_DATE_ROLE_SQL, True),
     "sales_by_supplier": (S.sales_by_supplier, S.SALES_BY_SUPPLIER_SQL, True),
+    "customer_ranking": (S.customer_ranking, S.CUSTOMER_RANKING_SQL, True),
+    "late_shipments_by_shipper": (S.late_shipments_by_shipper, S.LATE_SHIPMENTS_BY_SHIPPER_SQL, True),
     "table_row_counts": (C.table_row_counts, C.TABLE_ROW_COUNTS_SQL, True),
     "extract_summary": (C.extract_summary, C.EXTRACT_SUMMARY_SQL, True),
     "kpi_reconciliation": (C.kpi_reconciliation, C.KPI_RECONCILIATION_SQL, True),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import data_dir, rows_of
+from sales_data import data_dir, rows_of
 from starline.plans import sales_reports as S
 from starline.streaming import kpis as K
 from starline.sources.tables import read_sources
