@@ -17,20 +17,28 @@ from starline.llm.storage import written
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents below the toxicity threshold of their language."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
-    model = toxicity.fit_toxicity(toxicity.training_rows(docs, labels))
+    model = toxicity.fit_toxicity(docs, labels)
     return toxicity.score_toxicity(docs, model).where(~F.col("toxic_text")).select(*docs.columns)
 
 
+def _without(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """The documents that aren't among those found.
+
+    Their ids are written first. Spark then knows the size of that table, and moves the texts
+    only if the ids are too many to broadcast.
+    """
+    return docs.join(written(found.select("doc_id"), "dropped-ids"), "doc_id", "left_anti").select(*docs.columns)
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near copies: that with the smallest id."""
-    copies = ngram_join.near_texts(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    return _without(docs, ngram_join.near_texts(docs).where("doc_id <> component_id"))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without any passage of a benchmark item."""
     found = decontamination.phrase_matches(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return docs.join(found.where("n_hit > 0").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    return _without(docs, found.where("n_hit > 0"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starline.llm.storage import written
+from starline.llm.storage import discard, written
 from starline.llm.words import plain_words
 
 WINDOW = 10
@@ -96,6 +96,7 @@ def phrase_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW)
         .select("doc_id", F.size("words").alias("n_words"), F.array_sort(F.filter("c", same)).alias("found"))
     )
     found = written(found.select("doc_id", "n_words", _covered("found").alias("n_hit"), F.col("found.code").alias("codes")), "phrases")
+    discard(index)
     of_item = windows.select("code", F.col("item_id.item_id").cast("string").alias("item")).distinct()
     items_found = (
         found.select("doc_id", F.explode(F.array_distinct("codes")).alias("code"))

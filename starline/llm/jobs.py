@@ -81,7 +81,7 @@ def tokenized_documents(spark: SparkSession, folder: str) -> DataFrame:
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of each document, by a classifier that never saw the held-out fifth's labels."""
     docs = _table(spark, folder, "documents")
-    model = toxicity.fit_toxicity(toxicity.training_rows(docs, _table(spark, folder, "labels")))
+    model = toxicity.fit_toxicity(docs, _table(spark, folder, "labels"))
     scored = toxicity.score_toxicity(docs.select("doc_id", "text", "lang"), model)
     score = F.col("toxicity")
     return scored.select(

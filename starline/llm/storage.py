@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame
 from starline.session import run_dir
 
 
+_made: set[str] = set()
+
+
 def written(df: DataFrame, purpose: str) -> DataFrame:
     """The rows of ``df``, computed once, written as Parquet to the shared folder and reread.
 
@@ -19,9 +22,22 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     spark = df.sparkSession
     folder = run_dir(spark, purpose)
     df.write.parquet(folder)
+    _made.add(folder)
     return spark.read.schema(df.schema).parquet(folder)
 
 
+def discard(table: DataFrame) -> None:
+    """Removes the files of a table that ``written`` made in this run; no query may need them any more."""
+    folders = {f.rpartition("/")[0] for f in table.inputFiles()}
+    jvm = table.sparkSession.sparkContext._jvm
+    settings = table.sparkSession.sparkContext._jsc.hadoopConfiguration()
+    for folder in _made.copy():
+        if any(f.endswith(folder.rpartition("/")[2]) for f in folders):
+            path = jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(settings).delete(path, True)
+            _made.discard(folder)
+
+
 def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
     """File system and path of a folder, for tasks that write or read binary files.
 

@@ -115,7 +115,7 @@ def test_toxicity_is_learned_from_words(spark):
             words[draw.randrange(30)] = draw.choice(["grumble!", "Grumbler", "snarl,"])
         rows.append((i, " ".join(words), "en", int(i % 4 == 0)))
     table = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
-    model = fit_toxicity(table.where("doc_id < 300"))
+    model = fit_toxicity(table.drop("toxic"), table.select("doc_id", "toxic").where("doc_id < 300"))
     odd = spark.createDataFrame([(900, None, None, 0), (901, "", "en", 0)], table.schema)
     scored = score_toxicity(table.where("doc_id >= 300").union(odd), model).collect()
     assert np.mean([(r.toxicity >= 0.5) == r.toxic for r in scored]) >= 0.95
