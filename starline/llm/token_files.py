@@ -31,6 +31,7 @@ HEAD = struct.Struct("<8sQQI")  # magic, tokens, documents, planes
 MAGIC = b"WAVELET1"
 CACHED_WORDS = 1_000_000
 TEXT_BYTES = 32 << 20
+MAX_TASKS = 10_000
 
 
 class WaveletMatrix:
@@ -149,6 +150,23 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, np.ndarray] = {}
+        # Most vocabularies of this kind fold case and part words from punctuation. Then the
+        # model can take plain English words directly, at a fourth of the cost.
+        self.folds = all(self._ids(w) == self._plain_ids(w) for w in ("Word", "STREET,", "a.", "Unheard..,", "Ends"))
+
+    def _ids(self, word: str) -> list[int]:
+        return self.tokenizer.encode(word, add_special_tokens=False).ids
+
+    def _plain_ids(self, word: str) -> list[int]:
+        """Ids of ASCII letters followed by full stops and commas."""
+        letters = word.rstrip(".,")
+        ids = [t.id for t in self.tokenizer.model.tokenize(letters.lower())]
+        if len(letters) < len(word):
+            end = word[len(letters) :]
+            if end not in self.known:
+                self.known[end] = np.array(self._ids(end), np.uint32)
+            ids.extend(self.known[end].tolist())
+        return ids
 
     @classmethod
     def at(cls, path: str) -> WordEncoder:
@@ -162,13 +180,20 @@ class WordEncoder:
         codes, bounds, distinct = coded_words(texts, lower=False)
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        new = [w for w in distinct if w not in self.known]
+        new = []
+        for word in distinct:
+            if word not in self.known:
+                letters = word.rstrip(".,")
+                if self.folds and letters.isascii() and letters.isalpha():
+                    self.known[word] = np.array(self._plain_ids(word), np.uint32)
+                else:
+                    new.append(word)
         if new:
             for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                self.known[word] = np.array(found.ids, np.uint16 if max(found.ids, default=0) < 1 << 16 else np.uint32)
+                self.known[word] = np.array(found.ids, np.uint32)
         parts = [self.known[w] for w in distinct]
         sizes = np.array([len(p) for p in parts], np.int64)
-        table = np.concatenate([*parts, np.array([END], np.uint16)])
+        table = np.concatenate([*parts, np.array([END], np.uint32)])
         starts = np.concatenate([np.cumsum(sizes) - sizes, [sizes.sum()]]).astype(np.int64)
         sizes = np.append(sizes, 1)
         # the end id follows the last word of each text like one more word
@@ -242,7 +267,8 @@ def read_token_files(files: DataFrame) -> DataFrame:
                     [doc_ids, starts + file["before"], lengths, pa.array(sums, pa.int64())], names=["doc_id", "start", "n_tokens", "ids_crc32"]
                 )
 
-    return placed.repartition("path").mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    # A fixed number of tasks: paths are short, and would all be merged into one by their size.
+    return placed.repartition(min(MAX_TASKS, max(1, files.count())), "path").mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def vocabulary(name: str = "word_bpe_49k.json", folder: str | None = None) -> str:

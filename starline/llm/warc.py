@@ -25,6 +25,7 @@ LEAST_BYTES = 1000  # shorter payloads are stored again rather than referred to
 FILE_BYTES = 1 << 30
 SPLIT_BYTES = 32 << 20
 CHUNK = 1 << 18
+MAX_TASKS = 100_000
 MAGIC = b"\x1f\x8b\x08"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD = (
@@ -138,7 +139,9 @@ def read_archives(archives: DataFrame, split_bytes: int = SPLIT_BYTES, payloads:
                             rows, held = [], 0
                 yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
-    return splits.repartition("path", "first").mapInArrow(read, RECORD)
+    # A fixed number of tasks: the list of splits is short, and would all be merged into one.
+    tasks = min(MAX_TASKS, max(1, splits.count()))
+    return splits.repartition(tasks, "path", "first").mapInArrow(read, RECORD)
 
 
 def records_in(file: pa.NativeFile, size: int, first: int, last: int) -> Iterator[bytes]:
