@@ -86,9 +86,8 @@ def test_pages_keep_the_order_of_their_reports(spark, page, panel, report):
 def test_schema_profile_counts_nulls(spark):
     src = read_sources(spark, data_dir("odd"))
     profile = check_jobs.schema_profile(spark, data_dir("odd"))
-    found = {tuple(r)[:2]: r.asDict() for r in profile.collect()}
-    row = found["order_details", "discount"]
-    assert src.order_details.where("discount IS NULL").count() in row.values()
+    found = {(r.table_name, r.column_name): r.null_count for r in profile.collect()}
+    assert found["order_details", "discount"] == src.order_details.where("discount IS NULL").count()
 
 
 def _orders(spark, rows):
