@@ -241,24 +241,26 @@ def shipping_days_by_company(sales: DataFrame) -> DataFrame:
     return out.orderBy(F.asc_nulls_last("avg_days_to_ship"), "shipping_company")
 
 
-def days_to_ship_percentiles(sales: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Approximate median, 90th and 99th percentile of days to ship per shipper.
+def days_to_ship_percentiles(sales: DataFrame) -> DataFrame:
+    """Median, 90th and 99th percentile of days to ship over the lines of each shipper.
 
-    ``percentile_approx`` keeps a bounded quantile sketch per group (rank error about
-    1/accuracy of the group's lines), so a shipper with billions of lines needs no sort.
+    Lines are counted per shipper and number of days first. The running counts then cover
+    one row per number of days, however many lines there are, and give exact percentiles.
     """
-    lines = sales.where(
-        F.col("days_to_ship").isNotNull() & F.col("shipping_company").isNotNull()
-    )
-    pct = F.percentile_approx("days_to_ship", [0.5, 0.9, 0.99], accuracy)
-    out = lines.groupBy("shipping_company").agg(F.count("*").alias("lines"), pct.alias("_p"))
-    return out.select(
-        "shipping_company",
-        "lines",
-        F.col("_p")[0].cast("int").alias("p50"),
-        F.col("_p")[1].cast("int").alias("p90"),
-        F.col("_p")[2].cast("int").alias("p99"),
-    ).orderBy("shipping_company")
+    weight = F.sum(LINE_COUNT) if is_order_grain(sales.columns) else F.count(F.lit(1))
+    per_day = drop_null_keys(sales, ["shipping_company", "days_to_ship"]).groupBy(
+        "shipping_company", "days_to_ship").agg(weight.alias("n"))
+    shipper = Window.partitionBy("shipping_company")
+    counted = per_day.select(
+        "shipping_company", "days_to_ship", F.sum("n").over(shipper).alias("total"),
+        F.sum("n").over(shipper.orderBy("days_to_ship")).alias("upto"))
+
+    def percentile(p: int):
+        reached = F.col("upto") * 100 >= F.col("total") * p
+        return F.min(F.when(reached, F.col("days_to_ship"))).cast("int").alias(f"p{p}")
+
+    return counted.groupBy("shipping_company").agg(
+        F.max("total").alias("lines"), *map(percentile, (50, 90, 99))).orderBy("shipping_company")
 
 
 # ---------------------------------------------------------------- product page
@@ -577,3 +579,44 @@ def late_shipments(orders: DataFrame, late_after: int = 14) -> DataFrame:
         F.count_if(late).alias("late_orders"),
         F.count_if(F.col("shipped_date").isNull()).alias("unshipped_orders"),
     ).orderBy("shipping_company")
+
+
+def customer_cohort_retention(orders: DataFrame) -> DataFrame:
+    """Customers still ordering, and their net revenue, by months since their first order.
+
+    ``orders`` has customer_id, order_date and net_revenue. It shrinks to one row per customer
+    and month before a window looks for the first month, so no customer is too large. All
+    customers of a cohort order in its month 0, which therefore holds the cohort's size.
+    """
+    monthly_sums = orders.groupBy("customer_id", month_start().alias("_month")).agg(
+        F.sum("net_revenue").alias("net_revenue"))
+    first = F.min("_month").over(Window.partitionBy("customer_id"))
+    since = F.months_between("_month", "_first").cast("int")
+    active = monthly_sums.withColumn("_first", first).groupBy("_first", since.alias("months_since")).agg(
+        F.count(F.lit(1)).alias("active_customers"), sum_or_zero("net_revenue"))
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(
+        Window.partitionBy("_first"))
+    return active.withColumn("cohort_size", size).select(
+        month_label(F.col("_first")).alias("cohort_month"), "months_since", "cohort_size",
+        "active_customers", (F.col("active_customers") / F.col("cohort_size")).alias("retention"),
+        F.col("net_revenue").cast("decimal(38,6)").alias("net_revenue"),
+    ).orderBy("cohort_month", "months_since")
+
+
+def stock_cover(products: DataFrame, lines: DataFrame, days: int = 90) -> DataFrame:
+    """Days that each product's stock lasts at its rate of sale in the last ``days`` days.
+
+    ``lines`` has product_id, quantity and order_date; the period ends with its latest date.
+    Without sales in the period, or without a known stock, the cover is NULL.
+    """
+    daily = lines.where("order_date IS NOT NULL").groupBy("product_id", "order_date").agg(
+        F.sum("quantity").alias("quantity"))
+    latest = daily.agg(F.max("order_date")).scalar()
+    sold = daily.where(F.col("order_date") > F.date_sub(latest, days)).groupBy("product_id").agg(
+        F.sum("quantity").alias("units_sold"))
+    units = F.coalesce("units_sold", F.lit(0)).cast("long")
+    cover = F.when(units > 0, F.col("units_in_stock").cast("double") * days / units)
+    return products.join(sold, "product_id", "left").select(
+        "product_id", "product_name", "category_name", "units_in_stock", "units_on_order",
+        units.alias("units_sold"), cover.alias("days_of_cover"),
+    ).orderBy("product_id")

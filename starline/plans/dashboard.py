@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 from starline.functions import labels
 from starline.operators import reports
-from starline.operators.filters import SalesFilter
+from starline.operators.filters import NO_FILTER, SalesFilter
 from starline.operators.model import product_dim
 from starline.plans.common import filtered_sales, load
+from starline.plans.publishing import run_refresh
+from starline.sources import catalog
 from starline.sources.tables import Sources
 
 MONEY = ("gross_revenue", "discount_amount", "net_revenue")
@@ -128,3 +130,38 @@ def dashboard_products_page(spark: SparkSession, source_dir: str,
 def dashboard_employees_page(spark: SparkSession, source_dir: str,
                              flt: SalesFilter | None = None) -> DataFrame:
     return page_table(employees_page(load(spark, source_dir), flt))
+
+
+def published_figures(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """(report, key, subkey, metric, value): every figure of the pages, from published rows."""
+    shown = {
+        "kpi_overview": reports.kpi_overview(sales),
+        "revenue_by_geography": reports.revenue_by_geography(sales),
+        "monthly_orders_revenue": reports.monthly_orders_revenue(sales),
+        "shipping_days_by_company": reports.shipping_days_by_company(sales),
+        "orders_by_product": reports.orders_by_product(sales),
+        "category_performance": reports.category_performance(sales),
+        "stock_by_category": reports.stock_by_category(products),
+        "orders_by_employee": reports.orders_by_employee(sales),
+        "title_performance": reports.title_performance(sales),
+        "revenue_per_order_by_employee": reports.revenue_per_order_by_employee(sales).drop(
+            "revenue_per_order_label"),
+    }
+
+    def figures(name: str, df: DataFrame) -> DataFrame:
+        keys = [f.name for f in df.schema.fields if f.dataType.typeName() == "string"]
+        key, subkey = [F.col(k) for k in keys] + [F.lit(None).cast("string")] * (2 - len(keys))
+        values = [F.struct(F.lit(c).alias("metric"), F.col(c).cast("double").alias("value"))
+                  for c in df.columns if c not in keys]
+        return df.select(F.lit(name).alias("report"), key.alias("key"), subkey.alias("subkey"),
+                         F.inline(F.array(*values)))
+
+    return reduce(DataFrame.unionByName, [figures(name, df) for name, df in shown.items()])
+
+
+def dashboard_from_published_view(spark: SparkSession, source_dir: str, flt: SalesFilter | None = None,
+                                  database: str = catalog.DEFAULT_DATABASE) -> DataFrame:
+    """Publishes the sources, then computes the pages' figures from the published tables alone."""
+    run_refresh(load(spark, source_dir), database)
+    sales = catalog.read_sales_view(spark, flt or NO_FILTER, database)
+    return published_figures(sales, catalog.read_products(spark, database))

@@ -9,8 +9,10 @@ same source tables; the test suite runs them on DuckDB and compares.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starline.functions import labels
+from starline.functions.measures import net_revenue_col
 from starline.operators import reports
 from starline.operators.filters import SalesFilter
 from starline.operators.model import product_dim
@@ -190,7 +192,7 @@ ORDER BY avg_days_to_ship ASC NULLS LAST, shipping_company""")
 def days_to_ship_percentiles_by_shipper(spark: SparkSession, source_dir: str,
                                         flt: SalesFilter | None = None) -> DataFrame:
     cols = ("shipping_company", "days_to_ship")
-    return reports.days_to_ship_percentiles(_sales(spark, source_dir, cols, flt, lines=True))
+    return reports.days_to_ship_percentiles(_sales(spark, source_dir, cols, flt))
 
 
 # ---------------------------------------------------------------- product page
@@ -308,8 +310,9 @@ ORDER BY category_name NULLS FIRST, product_name NULLS FIRST""")
 
 def approx_orders_by_product(spark: SparkSession, source_dir: str,
                              flt: SalesFilter | None = None) -> DataFrame:
+    # Line rows: the sketch takes repeated orders as they are, so none are grouped before.
     return reports.approx_orders_by_product(
-        _sales(spark, source_dir, ("order_id", "product_name"), flt))
+        _sales(spark, source_dir, ("order_id", "product_name"), flt, lines=True))
 
 
 def approx_orders_by_month(spark: SparkSession, source_dir: str,
@@ -527,3 +530,49 @@ SELECT shipping_company, COUNT(*) FILTER (days_to_ship > 14) AS late_lines,
        COUNT(DISTINCT order_id) FILTER (days_to_ship > 14) AS late_orders,
        COUNT(DISTINCT order_id) FILTER (shipped_date IS NULL) AS unshipped_orders
 FROM sales WHERE shipping_company IS NOT NULL GROUP BY 1 ORDER BY 1""")
+
+
+def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many customers keep ordering, and for how much, after the month of their first order."""
+    src = load(spark, source_dir)
+    sums = src.order_details.groupBy("order_id").agg(F.sum(net_revenue_col()).alias("net_revenue"))
+    headers = src.order_headers.where("order_date IS NOT NULL").select("order_id", "customer_id", "order_date")
+    known = headers.join(src.customers.select("customer_id"), "customer_id", "left_semi")
+    return reports.customer_cohort_retention(sums.join(known, "order_id"))
+
+
+CUSTOMER_COHORT_RETENTION_SQL = """
+WITH s AS (
+    SELECT o.customer_id, date_trunc('month', o.order_date) AS m,
+           od.unit_price * od.quantity - od.unit_price * od.quantity * od.discount AS net
+    FROM order_details od JOIN order_headers o ON od.order_id = o.order_id
+    WHERE o.order_date IS NOT NULL AND o.customer_id IN (SELECT customer_id FROM customers)
+), cohort AS (
+    SELECT customer_id, MIN(m) AS c FROM s GROUP BY 1
+), sizes AS (
+    SELECT c, COUNT(*) AS cohort_size FROM cohort GROUP BY 1
+)
+SELECT strftime(c, '%Y-%m') AS cohort_month, CAST(datediff('month', c, m) AS INTEGER) AS months_since,
+       cohort_size, COUNT(DISTINCT customer_id) AS active_customers,
+       COUNT(DISTINCT customer_id) / cohort_size AS retention, COALESCE(SUM(net), 0) AS net_revenue
+FROM s JOIN cohort USING (customer_id) JOIN sizes USING (c)
+GROUP BY c, m, cohort_size ORDER BY 1, 2"""
+
+
+def stock_cover_by_product(spark: SparkSession, source_dir: str, days: int = 90) -> DataFrame:
+    """How long the stock of each product lasts at its recent rate of sale."""
+    src = load(spark, source_dir)
+    lines = src.order_details.groupBy("order_id", "product_id").agg(F.sum("quantity").alias("quantity"))
+    dated = lines.join(src.order_headers.select("order_id", "order_date"), "order_id")
+    return reports.stock_cover(product_dim(src), dated, days)
+
+
+STOCK_COVER_BY_PRODUCT_SQL = with_sales("""
+, recent AS (
+    SELECT product_id, SUM(quantity) AS n FROM sales
+    WHERE order_date > (SELECT MAX(order_date) FROM sales) - 90 GROUP BY 1
+)
+SELECT p.product_id, p.product_name, p.category_name, p.units_in_stock, p.units_on_order,
+       CAST(COALESCE(n, 0) AS BIGINT) AS units_sold,
+       CASE WHEN n > 0 THEN p.units_in_stock * 90 / n END AS days_of_cover
+FROM product_dim p LEFT JOIN recent r ON p.product_id = r.product_id ORDER BY 1""")

@@ -14,6 +14,7 @@ each partition is re-pointed with one catalog update.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 from posixpath import dirname
 from urllib.parse import unquote
@@ -71,15 +72,22 @@ def _write_counted(df: DataFrame, path: str, partition_by: str | None) -> int:
 
 def _register(spark: SparkSession, database: str, name: str, path: str, df: DataFrame,
               partition_by: str | None) -> None:
+    """Point ``database.name`` at the files in ``path``.
+
+    The new table is complete under a name of its own before it takes the old one's place,
+    so a job stopped on the way leaves the old table as it was.
+    """
+    fresh = f"{name}_{uuid.uuid4().hex[:12]}"
     ddl_cols = ", ".join(f"{quote(f.name)} {f.dataType.simpleString()}" for f in df.schema.fields)
-    spark.sql(f"DROP TABLE IF EXISTS {qualified(database, name)}")
     part = f" PARTITIONED BY ({quote(partition_by)})" if partition_by else ""
     spark.sql(
-        f"CREATE TABLE {qualified(database, name)} ({ddl_cols}) USING parquet{part} "
+        f"CREATE TABLE {qualified(database, fresh)} ({ddl_cols}) USING parquet{part} "
         f"LOCATION '{path}'"
     )
     if partition_by:
-        spark.catalog.recoverPartitions(f"{database}.{name}")
+        spark.catalog.recoverPartitions(f"{database}.{fresh}")
+    spark.sql(f"DROP TABLE IF EXISTS {qualified(database, name)}")
+    spark.sql(f"ALTER TABLE {qualified(database, fresh)} RENAME TO {qualified(database, name)}")
 
 
 def publish_table(df: DataFrame, database: str, name: str,
@@ -102,21 +110,34 @@ def publish_fact(fact: DataFrame, database: str = DEFAULT_DATABASE) -> int:
     return publish_table(fact_with_partition(fact), database, FACT_TABLE, PARTITION_COLUMN)
 
 
+def _as_published(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows of a published table as they are now, whatever is published later.
+
+    A table name is looked up when a query runs, so the result reads the folders of the
+    current version instead; versions are never deleted here.
+    """
+    wanted = table.select(*columns)
+    folders = sorted({unquote(dirname(f)) for f in table.inputFiles()})
+    if not folders:
+        return wanted.limit(0)
+    return table.sparkSession.read.schema(wanted.schema).parquet(*folders)
+
+
 def read_fact(spark: SparkSession, database: str = DEFAULT_DATABASE,
               months: tuple[str, str] | None = None) -> DataFrame:
-    """The 22 fact columns of the fact as published now, whatever is published later.
+    """The 22 fact columns of the fact as published now.
 
-    A table name is looked up when a query runs, so the result reads the folders of the
-    current version instead; versions are never deleted here. ``months`` (first and last
-    ``yyyy-MM``) leaves all other months' folders unread.
+    ``months`` (first and last ``yyyy-MM``) leaves all other months' folders unread.
     """
     table = spark.table(qualified(database, FACT_TABLE))
     if months:
         table = table.where(F.col(PARTITION_COLUMN).between(*months))
-    folders = sorted({unquote(dirname(f)) for f in table.inputFiles()})
-    if not folders:
-        return table.select(*FACT_COLUMNS).limit(0)
-    return spark.read.schema(table.select(*FACT_COLUMNS).schema).parquet(*folders)
+    return _as_published(table, FACT_COLUMNS)
+
+
+def read_products(spark: SparkSession, database: str = DEFAULT_DATABASE) -> DataFrame:
+    """The product dimension as published now."""
+    return _as_published(spark.table(qualified(database, PRODUCT_TABLE)), PRODUCT_DIM.fieldNames())
 
 
 def read_sales_view(spark: SparkSession, flt: SalesFilter = NO_FILTER,
@@ -125,8 +146,7 @@ def read_sales_view(spark: SparkSession, flt: SalesFilter = NO_FILTER,
     months = None
     if flt.date_range_set:
         months = flt.start.strftime("%Y-%m"), flt.end.strftime("%Y-%m")
-    products = spark.table(qualified(database, PRODUCT_TABLE))
-    return flt.apply(view_over(read_fact(spark, database, months), products))
+    return flt.apply(view_over(read_fact(spark, database, months), read_products(spark, database)))
 
 
 def create_sales_view(spark: SparkSession, database: str = DEFAULT_DATABASE) -> None:

@@ -109,3 +109,34 @@ def test_late_means_more_than_the_threshold(spark):
     orders = spark.createDataFrame(
         rows, "order_id long, shipping_company string, shipped_date date, days_to_ship int, line_count long")
     assert [tuple(r) for r in reports.late_shipments(orders).collect()] == [("Fast", 3, 1, 1)]
+
+
+def test_a_publish_stopped_midway_leaves_the_old_table(spark, monkeypatch):
+    db, name = "stopped_tests", "numbers"
+    rows = lambda n: spark.range(n).withColumn("part", F.lit("a"))
+    catalog.publish_table(rows(3), db, name, "part")
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(type(spark.catalog), "recoverPartitions", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            catalog.publish_table(rows(5), db, name, "part")
+    assert spark.table(f"{db}.{name}").count() == 3
+    catalog.publish_table(rows(7), db, name, "part")
+    assert spark.table(f"{db}.{name}").count() == 7
+
+
+def test_figures_of_the_published_view_equal_those_of_the_sources(spark):
+    folder, flt = data_dir("sf0.001"), SalesFilter(start="2021-02-10", end="2022-04-20")
+    found = dashboard.dashboard_from_published_view(spark, folder, flt, "figure_tests")
+    catalog.publish_table(spark.range(1), "figure_tests", catalog.PRODUCT_TABLE)
+    values = {(r.report, r.key, r.subkey, r.metric): r.value for r in found.collect()}
+    kpis = sales_reports.kpi_overview(spark, folder, flt).first().asDict()
+    assert {k[3]: v for k, v in values.items() if k[0] == "kpi_overview"} == pytest.approx(
+        {k: float(v) for k, v in kpis.items()})
+    for r in sales_reports.revenue_by_geography(spark, folder, flt).collect():
+        assert values["revenue_by_geography", r.country, r.city, "net_revenue"] == float(r.net_revenue)
+    for r in sales_reports.stock_by_category(spark, folder).collect():
+        assert values["stock_by_category", r.category_name, None, "units_in_stock"] == r.units_in_stock

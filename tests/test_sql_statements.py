@@ -62,6 +62,8 @@ CASES = {
     "sales_by_supplier": (S.sales_by_supplier, S.SALES_BY_SUPPLIER_SQL, True),
     "customer_ranking": (S.customer_ranking, S.CUSTOMER_RANKING_SQL, True),
     "late_shipments_by_shipper": (S.late_shipments_by_shipper, S.LATE_SHIPMENTS_BY_SHIPPER_SQL, True),
+    "customer_cohort_retention": (S.customer_cohort_retention, S.CUSTOMER_COHORT_RETENTION_SQL, True),
+    "stock_cover_by_product": (S.stock_cover_by_product, S.STOCK_COVER_BY_PRODUCT_SQL, True),
     "table_row_counts": (C.table_row_counts, C.TABLE_ROW_COUNTS_SQL, True),
     "extract_summary": (C.extract_summary, C.EXTRACT_SUMMARY_SQL, True),
     "kpi_reconciliation": (C.kpi_reconciliation, C.KPI_RECONCILIATION_SQL, True),
