@@ -10,10 +10,13 @@ takes 16 bits a token plus 6% for the counts, and no index beside it.
 from __future__ import annotations
 
 import os
+import re
 import struct
 import uuid
 import zlib
 from collections.abc import Iterator
+from itertools import chain
+from string import ascii_letters, digits, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +33,12 @@ BLOCK_BITS = 512
 HEAD = struct.Struct("<8sQQI")  # magic, tokens, documents, planes
 MAGIC = b"WAVELET1"
 CACHED_WORDS = 1_000_000
-TEXT_BYTES = 32 << 20
+TEXT_BYTES = 16 << 20
 MAX_TASKS = 10_000
+MARKS = punctuation
+LATIN = ascii_letters + "".join(chr(c) for c in range(0xC0, 0x100) if c not in (0xD7, 0xF7))  # without the signs for times and divided by
+LETTERS = re.compile(f"[{LATIN}]+")
+BEFORE_MARKS = frozenset(LATIN + digits)
 
 
 class WaveletMatrix:
@@ -140,33 +147,48 @@ class WordEncoder:
     """Encodes texts word by word, each distinct word once.
 
     The tokenizer must never join what ASCII white space parts, as those that split text at
-    white space do. Texts with one of its special tokens are encoded as they are.
+    white space do. Most vocabularies of this kind also fold case and part letters from the
+    punctuation behind them. A few trial words show whether this one does. Then a word and its
+    trailing marks are encoded apart, and the model takes plain Latin words directly, at a
+    third of the cost. Texts with one of the tokenizer's special tokens are encoded as they are.
     """
 
     _open: dict[str, WordEncoder] = {}
 
     def __init__(self, path: str) -> None:
-        from tokenizers import Tokenizer
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task for each core already
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, np.ndarray] = {}
-        # Most vocabularies of this kind fold case and part words from punctuation. Then the
-        # model can take plain English words directly, at a fourth of the cost.
-        self.folds = all(self._ids(w) == self._plain_ids(w) for w in ("Word", "STREET,", "a.", "Unheard..,", "Ends"))
-
-    def _ids(self, word: str) -> list[int]:
-        return self.tokenizer.encode(word, add_special_tokens=False).ids
-
-    def _plain_ids(self, word: str) -> list[int]:
-        """Ids of ASCII letters followed by full stops and commas."""
-        letters = word.rstrip(".,")
-        ids = [t.id for t in self.tokenizer.model.tokenize(letters.lower())]
-        if len(letters) < len(word):
-            end = word[len(letters) :]
-            if end not in self.known:
-                self.known[end] = np.array(self._ids(end), np.uint32)
-            ids.extend(self.known[end].tolist())
-        return ids
+        self.special = [t.content.lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        to_bytes_alphabet = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.alphabet = {ord(c): to_bytes_alphabet(c)[0][0] for c in LATIN}
+        self._forget()
+        self.folds = all(
+            self._whole([w])[0] == [*self._letters(w.rstrip(MARKS)), *self._whole([w[len(w.rstrip(MARKS)) :]])[0]]
+            for w in ("Word", "STREET,", "a.", "Unheard..,", "\u00c9t\u00e9s!)", "gr\u00f6\u00dfer$%", "Ends")
+        )
+
+    def _forget(self) -> None:
+        self.known = {"": 0}
+        self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(2, np.int64)
+
+    def _whole(self, words: list[str]) -> list[list[int]]:
+        return [found.ids for found in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def _letters(self, word: str) -> list[int]:
+        return [t.id for t in self.tokenizer.model.tokenize(word.lower().translate(self.alphabet))]
+
+    def _learn(self, words: list[str]) -> None:
+        """Appends the ids of new words to the table of known ones."""
+        plain = [w for w in words if self.folds and LETTERS.fullmatch(w)]
+        other = list(set(words).difference(plain))
+        found = [*map(self._letters, plain), *self._whole(other)]
+        lengths = np.fromiter(map(len, found), np.int64, len(found))
+        first = len(self.known)
+        self.known.update(zip([*plain, *other], range(first, first + len(found)), strict=True))
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum()))])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(lengths)])
 
     @classmethod
     def at(cls, path: str) -> WordEncoder:
@@ -177,32 +199,38 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts with END after each, and the number of ids of each text."""
-        codes, bounds, distinct = coded_words(texts, lower=False)
+        codes, bounds, distinct = coded_words(texts, lower=self.folds)
+        every = " ".join(distinct)
+        folds = self.folds and not any(token in every for token in self.special)
+        if self.folds and not folds:
+            codes, bounds, distinct = coded_words(texts, lower=False)
         if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        new = []
-        for word in distinct:
-            if word not in self.known:
-                letters = word.rstrip(".,")
-                if self.folds and letters.isascii() and letters.isalpha():
-                    self.known[word] = np.array(self._plain_ids(word), np.uint32)
-                else:
-                    new.append(word)
+            self._forget()
+        parts = [part for word in distinct for part in (_parted(word) if folds else (word, ""))]
+        new = set(parts).difference(self.known)
         if new:
-            for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                self.known[word] = np.array(found.ids, np.uint32)
-        parts = [self.known[w] for w in distinct]
-        sizes = np.array([len(p) for p in parts], np.int64)
-        table = np.concatenate([*parts, np.array([END], np.uint32)])
-        starts = np.concatenate([np.cumsum(sizes) - sizes, [sizes.sum()]]).astype(np.int64)
-        sizes = np.append(sizes, 1)
+            self._learn(list(new))
+        numbers = np.fromiter(map(self.known.__getitem__, parts), np.int64, len(parts))
+        starts, sizes = self.ends[numbers], self.ends[numbers + 1] - self.ends[numbers]
         # the end id follows the last word of each text like one more word
-        codes = np.insert(codes.astype(np.int64), bounds[1:], len(parts))
+        table = np.append(self.ids[_runs(starts, sizes)], np.uint32(END))
+        sizes = np.append(sizes.reshape(-1, 2).sum(axis=1), 1)
+        codes = np.insert(codes, bounds[1:], len(distinct))
         lengths = sizes[codes]
         ends = np.cumsum(lengths)
-        places = np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts[codes] - (ends - lengths), lengths)
         last = bounds[1:] + np.arange(len(texts))
-        return table[places], np.diff(np.concatenate([[0], ends[last]]))
+        return table[_runs((np.cumsum(sizes) - sizes)[codes], lengths)], np.diff(np.concatenate([[0], ends[last]]))
+
+
+def _parted(word: str) -> tuple[str, str]:
+    """A word and the marks behind it; not parted unless a letter or digit stands before them."""
+    bare = word.rstrip(MARKS)
+    return (bare, word[len(bare) :]) if bare and bare[-1] in BEFORE_MARKS else (word, "")
+
+
+def _runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The places start, start + 1, ... of each run, one run after the other."""
+    return np.arange(int(lengths.sum())) + np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
 
 
 def write_token_files(docs: DataFrame, tokenizer: str, folder: str | None = None, shard_tokens: int = SHARD_TOKENS) -> DataFrame:
