@@ -7,11 +7,13 @@ to the shared working folder, so a stage never computes an earlier one again.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starline.llm import decontamination, mixing, ngram_join, sharding, toxicity
-from starline.llm.storage import written
+from starline.llm.storage import written, written_alone
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -21,24 +23,25 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return toxicity.score_toxicity(docs, model).where(~F.col("toxic_text")).select(*docs.columns)
 
 
-def _without(docs: DataFrame, found: DataFrame) -> DataFrame:
+def _without(docs: DataFrame, found: Callable[[], DataFrame]) -> DataFrame:
     """The documents that aren't among those found.
 
     Their ids are written first. Spark then knows the size of that table, and moves the texts
-    only if the ids are too many to broadcast.
+    only if the ids are too many to broadcast. What the search itself wrote isn't needed any more.
     """
-    return docs.join(written(found.select("doc_id"), "dropped-ids"), "doc_id", "left_anti").select(*docs.columns)
+    ids = written_alone(docs.sparkSession, lambda: found().select("doc_id"), "dropped-ids")
+    return docs.join(ids, "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near copies: that with the smallest id."""
-    return _without(docs, ngram_join.near_texts(docs).where("doc_id <> component_id"))
+    return _without(docs, lambda: ngram_join.near_texts(docs).where("doc_id <> component_id"))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without any passage of a benchmark item."""
-    found = decontamination.phrase_matches(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return _without(docs, found.where("n_hit > 0"))
+    benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
+    return _without(docs, lambda: decontamination.phrase_matches(docs, benchmark).where("n_hit > 0"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
