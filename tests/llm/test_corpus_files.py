@@ -11,10 +11,11 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from starline.llm import mixing, sharding, token_files, warc
+from starline.llm import mixing, sharding, storage, token_files, warc
 
 
 def test_archives_round_trip_in_small_splits(spark):
@@ -69,6 +70,34 @@ def test_token_files_hold_what_the_tokenizer_returns(spark):
         start += len(ids)
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a vocabulary file")
+def test_words_and_marks_encoded_apart_equal_whole_texts():
+    from tokenizers import Tokenizer
+
+    path, draw = token_files.vocabulary(), random.Random(1)
+    texts = [None, "", "a'. b's. x'S, 'S' ».", "İ. ΑΣ. ß! ẞ.", "क़. é. É!", "1,000.50. 3rd, x²! ½.", "x_y_. -- ª. Ÿ."]  # made up for the test
+    texts += ["".join(draw.choices("asTéÉß'’.,!$ \n12İ\u0301Σ«»-_", k=draw.randint(0, 40))) for _ in range(5000)]
+    ids, lengths = token_files.WordEncoder(path).encode(pa.array(texts))
+    whole = [[*e.ids, 2] for e in Tokenizer.from_file(path).encode_batch([t or "" for t in texts], add_special_tokens=False)]
+    assert lengths.tolist() == [len(w) for w in whole]
+    assert ids.tolist() == [i for w in whole for i in w]
+
+
+def test_tables_on_the_way_to_a_result_are_removed(spark):
+    made = []
+
+    def rows():
+        table = storage.written(spark.range(5), "numbers")
+        made.append(os.path.dirname(table.inputFiles()[0]).removeprefix("file://"))
+        assert os.path.exists(made[0])
+        return table.where("id > 2")
+
+    kept = storage.written(spark.range(3), "numbers")
+    assert storage.written_alone(spark, rows, "result").count() == 2
+    assert kept.count() == 3
+    assert not os.path.exists(made[0])
+
+
 def test_targets_stop_at_their_limit():
     assert mixing.share_out([10, 100, 100], [5, 2, 1], 315) == pytest.approx([20, 590 / 3, 295 / 3])
     assert mixing.share_out([], [], 0) == []
