@@ -11,15 +11,27 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Characters of an IBAN, blanks aside, by its country code.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+IBAN = "|".join(rf"(?:{codes.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{n - 4}}}" for n, codes in IBAN_LENGTHS.items())
+
 # Each pattern takes what its plain form takes, leftmost first and without overlap. Possessive
 # quantifiers and the look-behinds only keep a long run of digits or letters from being tried
 # again from each of its characters: \G allows a match right after the previous one.
+# The one for IBANs looks ahead and moves on by the country code only, so that a wrong number
+# can't hide a right one that begins inside it.
 PATTERNS = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
-    "iban": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+(?![A-Za-z0-9])",
+    "iban": rf"(?=[A-Z]{{2}}[0-9]{{2}})(?<![A-Za-z0-9])(?=({IBAN})(?![A-Za-z0-9]))[A-Z]{{2}}",
 }
 # Words that make a kind likelier when they stand within CONTEXT characters of the span.
 NEAR_WORDS = {
@@ -62,7 +74,8 @@ def _confirmed(kind: str, hit: Column) -> Column:
 def _spans(text: Column, kind: str) -> Column:
     """The confirmed spans of one kind: positions in code points, end exclusive."""
     pattern = F.lit(PATTERNS[kind])
-    hits = F.regexp_extract_all(text, pattern, F.lit(0))
+    ahead = kind == "iban"
+    hits = F.regexp_extract_all(text, pattern, F.lit(int(ahead)))
     # Text before each match: the pieces that splitting by the same pattern leaves.
     pieces = F.arrays_zip(hits.alias("hit"), F.slice(F.split(text, PATTERNS[kind], -1), 1, F.size(hits)).alias("gap"))
     empty = F.struct(F.lit(0).alias("at"), F.lit(None).cast(SPAN).alias("spans"))
@@ -78,7 +91,7 @@ def _spans(text: Column, kind: str) -> Column:
         )
         known = F.coalesce(seen["spans"], F.array().cast(SPAN))
         return F.struct(
-            end.alias("at"), F.when(_confirmed(kind, hit), F.array_append(known, span)).otherwise(known).alias("spans")
+            (start + 2 if ahead else end).alias("at"), F.when(_confirmed(kind, hit), F.array_append(known, span)).otherwise(known).alias("spans")
         )
 
     found = F.aggregate(pieces, empty, add, lambda seen: seen["spans"])

@@ -61,6 +61,20 @@ def test_personal_data(spark):
     assert [s for s in found[6] if s.startswith("iban")] == ["iban:0:27"]
 
 
+def test_ibans_end_where_their_country_says(spark):
+    # Account numbers made up for the test, or known from documentation.
+    texts = {
+        "DE89370400440532013000 Please": ["iban:0:22"],
+        "DE89 3704 0044 0532 0130 00 BIC COBADEFF": ["iban:0:27"],
+        "to GB29 NWBK 6016 1331 9268 19 12 May, NO93 8601 1117 947 OK": ["iban:3:30", "iban:39:57"],
+        "AT61 DE89 3704 0044 0532 0130 00": ["iban:5:32"],
+        "DE89370400440532013000X DE8937040044053201300": [],
+    }
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    found = find_personal_data(docs).select("text", F.expr("filter(pii, s -> s.kind = 'iban')").alias("pii"))
+    assert {r.text: [s for s in r.spans.split(",") if s] for r in found.select("text", span_list(F.col("pii")).alias("spans")).collect()} == texts
+
+
 def plain(text):
     lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").translate(lower))
