@@ -20,6 +20,7 @@ from string import ascii_letters, digits, punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,6 +40,9 @@ MARKS = punctuation
 LATIN = ascii_letters + "".join(chr(c) for c in range(0xC0, 0x100) if c not in (0xD7, 0xF7))  # without the signs for times and divided by
 LETTERS = re.compile(f"[{LATIN}]+")
 BEFORE_MARKS = frozenset(LATIN + digits)
+# Small and capital letters don't join with the same marks: there is a single character for a
+# small j with a caron, but none for the capital.
+MARKED_CAPITAL = r"[A-Z]\p{M}"
 
 
 class WaveletMatrix:
@@ -150,7 +154,8 @@ class WordEncoder:
     white space do. Most vocabularies of this kind also fold case and part letters from the
     punctuation behind them. A few trial words show whether this one does. Then a word and its
     trailing marks are encoded apart, and the model takes plain Latin words directly, at a
-    third of the cost. Texts with one of the tokenizer's special tokens are encoded as they are.
+    third of the cost. Texts with one of the tokenizer's special tokens are encoded as they are,
+    and those with a combining mark behind a capital keep their capitals.
     """
 
     _open: dict[str, WordEncoder] = {}
@@ -199,8 +204,12 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts with END after each, and the number of ids of each text."""
-        codes, bounds, distinct = coded_words(texts, lower=self.folds)
-        every = " ".join(distinct)
+        if self.folds:
+            marked = pc.match_substring_regex(texts, MARKED_CAPITAL)
+            codes, bounds, distinct = coded_words(pc.if_else(marked, texts, pc.ascii_lower(texts)), lower=False)
+        else:
+            codes, bounds, distinct = coded_words(texts, lower=False)
+        every = " ".join(distinct).lower()
         folds = self.folds and not any(token in every for token in self.special)
         if self.folds and not folds:
             codes, bounds, distinct = coded_words(texts, lower=False)

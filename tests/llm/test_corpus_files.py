@@ -83,6 +83,17 @@ def test_words_and_marks_encoded_apart_equal_whole_texts():
     assert ids.tolist() == [i for w in whole for i in w]
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a vocabulary file")
+def test_marks_behind_capitals_are_encoded_as_in_whole_texts():
+    encoder = token_files.WordEncoder(token_files.vocabulary())
+    texts = ["J\u030Cak, Plain Words", "H\u0331a T\u0308o W\u030Ae Y\u030Ai", "j\u030Cak E\u0301te\u0301", None]
+    for part in (texts, *([t] for t in texts)):
+        ids, lengths = encoder.encode(pa.array(part, pa.string()))
+        expected = [[*encoder.tokenizer.encode(t or "", add_special_tokens=False).ids, token_files.END] for t in part]
+        assert lengths.tolist() == [len(e) for e in expected]
+        assert ids.tolist() == [i for e in expected for i in e]
+
+
 def test_tables_on_the_way_to_a_result_are_removed(spark):
     made = []
 
