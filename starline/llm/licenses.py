@@ -3,8 +3,8 @@
 A notice in a text is a stretch of words that a license template has too. If word i of the
 text and word j of the template begin the same k words, the pair votes for the diagonal i - j.
 A copied notice puts all its votes on one diagonal, or on neighbouring ones where a word was
-added or left out. Votes are summed by text, template and diagonal, neighbours are merged,
-and a span counts when enough of its template's words back it.
+added or left out. Votes are gathered by text, template and diagonal, and neighbours are merged.
+A span counts when enough of its template's grams stand in it, each once and in their order.
 """
 
 from __future__ import annotations
@@ -16,11 +16,10 @@ from starline.llm.words import plain_words
 
 K = 2  # words in one gram; the shortest template has two
 SLIP = 3  # diagonals this close belong to the same notice
-MIN_SHARE = 0.8  # of a template's grams that must vote for a span
+MIN_SHARE = 0.8  # of a template's grams that must stand in a span
 
 # (label, exact, words). Exact templates are phrases that name a license; the others are
-# passages of its notice, which may be quoted with small changes. A template has at most 63
-# grams: its votes are the bits of a long.
+# passages of its notice, which may be quoted with small changes.
 TEMPLATES = [
     ("mit", True, "mit license"),
     ("apache", True, "apache license"),
@@ -51,8 +50,8 @@ def _template_grams(docs: DataFrame) -> DataFrame:
 def license_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, template, label, exact, start, votes, score): one row per notice.
 
-    ``start`` is the word at which the notice begins, counted from 0, and ``score`` the share
-    of the template's grams found there. Texts without a notice, empty and null ones have no
+    ``start`` is the word at which the notice begins, counted from 0, ``votes`` counts the
+    template's grams found there in order, and ``score`` is their share. Texts without a notice, empty and null ones have no
     row. Rows of one id count as one text.
     """
     words = docs.select(F.col(id_col).alias("id"), plain_words(F.col(text_col)).alias("words"))
@@ -68,16 +67,35 @@ def license_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     votes = (
         grams.join(F.broadcast(_template_grams(docs)), "gram")
         .groupBy("id", "template", "label", "exact", "n_grams", (F.col("i") - F.col("j")).alias("diagonal"))
-        .agg(F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("j")))).alias("votes"))
+        .agg(F.collect_set("j").alias("js"))
     )
     # Neighbouring diagonals are one notice. An exact phrase allows no slip.
     order = Window.partitionBy("id", "template").orderBy("diagonal")
     new = F.coalesce(F.col("exact") | (F.col("diagonal") - F.lag("diagonal").over(order) > SLIP), F.lit(True))
+    # By place in the text; of a repeated gram's places in the template the last comes first.
+    pairs = F.transform("js", lambda j: F.struct((F.col("diagonal") + j).alias("i"), (-j).alias("back")))
+    needed = F.lit(MIN_SHARE) * F.col("n_grams")
     return (
         votes.withColumn("notice", F.sum(new.cast("int")).over(order))
         .groupBy("id", "template", "label", "exact", "n_grams", "notice")
-        .agg(F.greatest(F.min("diagonal"), F.lit(0)).alias("start"), F.sum("votes").alias("votes"))
-        .withColumn("score", F.least(F.lit(1.0), F.col("votes") / F.col("n_grams")))
-        .where(F.when(F.col("exact"), F.col("score") == 1).otherwise(F.col("score") >= MIN_SHARE))
-        .select("id", "template", "label", "exact", "start", "votes", "score")
+        .agg(F.greatest(F.min("diagonal"), F.lit(0)).alias("start"), F.array_sort(F.flatten(F.collect_list(pairs))).alias("pairs"))
+        .withColumn("needed", F.when(F.col("exact"), F.col("n_grams")).otherwise(needed))
+        .where(F.size("pairs") >= F.col("needed"))
+        .withColumn("votes", _in_order(F.col("pairs"), F.col("n_grams")))
+        .where("votes >= needed")
+        .select("id", "template", "label", "exact", "start", "votes", (F.col("votes") / F.col("n_grams")).alias("score"))
     )
+
+
+def _in_order(pairs: Column, n_grams: Column) -> Column:
+    """The most grams of a template that follow each other in the text as they do there.
+
+    Holds the longest such run up to each gram of the template while going through the text.
+    """
+
+    def add(longest: Column, pair: Column) -> Column:
+        j = -pair["back"]
+        upto = F.coalesce(F.array_max(F.slice(longest, F.lit(1), j)), F.lit(0)) + 1
+        return F.transform(longest, lambda n, k: F.when(k == j, F.greatest(n, upto)).otherwise(n))
+
+    return F.aggregate(pairs, F.array_repeat(F.lit(0), n_grams), add, F.array_max)

@@ -119,6 +119,20 @@ def test_license_notices(spark):
                      (7, "proprietary", False, 0), (8, "mit", False, 0)}
 
 
+def test_license_notices_keep_their_order(spark):
+    texts = {
+        "all rights, all rights": "",
+        "rights reserved, all rights": "",
+        "all rights, all rights reserved": "proprietary",
+    }
+    found = license_spans(spark.createDataFrame([(t, t) for t in texts], "doc_id string, text string"))
+    labels = {t: set() for t in texts}
+    for row in found.where("not exact").collect():
+        labels[row.id].add(row.label)
+        assert row.score <= 1
+    assert {t: ",".join(sorted(of)) for t, of in labels.items()} == texts
+
+
 def test_toxicity_is_learned_from_words(spark):
     draw = random.Random(2)
     neutral = ["".join(draw.choices("abcdefgh", k=5)) for _ in range(300)]
