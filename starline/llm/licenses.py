@@ -17,6 +17,7 @@ from starline.llm.words import plain_words
 K = 2  # words in one gram; the shortest template has two
 SLIP = 3  # diagonals this close belong to the same notice
 MIN_SHARE = 0.8  # of a template's grams that must stand in a span
+LONG = 5  # grams from which on a template may have one changed word, which costs K grams
 
 # (label, exact, words). Exact templates are phrases that name a license; the others are
 # passages of its notice, which may be quoted with small changes.
@@ -29,6 +30,17 @@ TEMPLATES = [
     ("bsd", False, "redistribution and use in source and binary forms with or without modification are permitted"),
     ("mpl", False, "this source code form is subject to the terms of the mozilla public license"),
     ("cc", False, "this work is licensed under a creative commons attribution"),
+    ("cc", False, "creative commons attribution"),
+    ("cc", False, "creative commons license"),
+    ("cc", False, "creative commons licence"),
+    ("cc", False, "creative commons zero"),
+    ("cc", False, "creative commons public domain"),
+    ("cc", False, "creativecommons org licenses"),
+    ("cc", False, "creativecommons org publicdomain"),
+    ("cc", False, "under cc by"),
+    ("cc", False, "under cc0"),
+    ("cc", False, "cc0 1 0"),
+    *(("cc", False, f"cc by {more}") for more in ("sa", "nc", "nd", "1 0", "2 0", "2 5", "3 0", "4 0")),
     ("unlicense", False, "this is free and unencumbered software released into the public domain"),
     ("proprietary", False, "all rights reserved"),
 ]
@@ -74,7 +86,7 @@ def license_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     new = F.coalesce(F.col("exact") | (F.col("diagonal") - F.lag("diagonal").over(order) > SLIP), F.lit(True))
     # By place in the text; of a repeated gram's places in the template the last comes first.
     pairs = F.transform("js", lambda j: F.struct((F.col("diagonal") + j).alias("i"), (-j).alias("back")))
-    needed = F.lit(MIN_SHARE) * F.col("n_grams")
+    needed = F.when(F.col("n_grams") >= LONG, F.least(F.lit(MIN_SHARE) * F.col("n_grams"), F.col("n_grams") - K)).otherwise(F.col("n_grams"))
     return (
         votes.withColumn("notice", F.sum(new.cast("int")).over(order))
         .groupBy("id", "template", "label", "exact", "n_grams", "notice")

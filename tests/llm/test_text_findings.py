@@ -119,8 +119,13 @@ def test_license_notices(spark):
                      (7, "proprietary", False, 0), (8, "mit", False, 0)}
 
 
-def test_license_notices_keep_their_order(spark):
+def test_license_notices_in_usual_and_changed_forms(spark):
     texts = {
+        "Licensed under CC BY-NC 4.0.": "cc",
+        "This work is licensed under the Creative Commons Attribution 4.0 International License": "cc",
+        "See https://creativecommons.org/licenses/by/4.0/": "cc",
+        "Licensed under an Apache License, Version 2.0": "apache",
+        "This work is licensed under our creative commons": "",
         "all rights, all rights": "",
         "rights reserved, all rights": "",
         "all rights, all rights reserved": "proprietary",
