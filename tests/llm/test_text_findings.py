@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starline.llm.decontamination import phrase_matches, proximity_matches
 from starline.llm.licenses import license_spans
 from starline.llm.personal_data import find_personal_data, span_list
-from starline.llm.toxicity import fit_toxicity, score_toxicity, train
+from starline.llm.toxicity import _threshold, fit_toxicity, score_toxicity, train
 
 # Addresses and numbers below are made up for the test.
 PERSONAL = [
@@ -158,3 +158,10 @@ def test_toxicity_is_learned_from_words(spark):
 def test_toxicity_without_labels():
     model = train(pa.array([], pa.string()), np.zeros(0), np.zeros(0))
     assert np.isfinite(model.scores(pa.array(["a b", None]))).all()
+
+
+def test_threshold_is_the_most_precise_cut_if_none_is_precise_enough():
+    scores, ones = np.array([0.2, 0.55, 0.6, 0.7, 0.8, 0.95]), np.ones(6)
+    assert _threshold(scores, np.array([0, 0, 0, 1, 1, 0]), ones) == 0.7
+    assert _threshold(scores, np.array([0, 0, 0, 1, 1, 1]), ones) == 0.7
+    assert _threshold(scores[:1], ones[:1], ones[:1]) == 0.5
