@@ -155,6 +155,18 @@ def test_toxicity_is_learned_from_words(spark):
     assert all(0 <= r.toxicity <= 1 for r in scored)
 
 
+def test_each_language_with_enough_labels_has_its_threshold(spark):
+    draw = random.Random(3)
+    rows = []
+    for i in range(1500):  # made-up texts; "grumble" stands for an insult
+        toxic = int(i % 3 == 0)
+        lang = "en" if i % 10 < 6 else "de" if i % 10 < 9 else "fr"
+        rows.append((i, " ".join(draw.choices("abcdefgh", k=5) + ["grumble"] * toxic), lang, toxic))
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    model = fit_toxicity(table.drop("toxic"), table.select("doc_id", "toxic"))
+    assert set(model.thresholds) == {None, "en", "de"}  # French has 40 toxic texts to learn from
+
+
 def test_toxicity_without_labels():
     model = train(pa.array([], pa.string()), np.zeros(0), np.zeros(0))
     assert np.isfinite(model.scores(pa.array(["a b", None]))).all()
