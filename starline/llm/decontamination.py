@@ -16,6 +16,10 @@ from starline.llm.storage import discard, written
 from starline.llm.words import plain_words
 
 WINDOW = 10
+STRETCH = 16  # words of an item that are looked for together in near matches
+TERMS = 6  # rarest terms of a stretch that vote for a place
+VOTES = 4  # of them that must agree
+SLACK = 5  # offsets that differ by less agree
 
 
 def _item_windows(items: DataFrame, index: DataFrame, window: int) -> DataFrame:
@@ -63,23 +67,28 @@ def with_words(rows: DataFrame, *others: str) -> DataFrame:
     return rows.select(*others, plain_words(F.col("text")).alias("words"))
 
 
-def phrase_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
+def _items(benchmark: DataFrame) -> DataFrame:
+    """(item_id, words) of items with words. Those that share an id stay apart by their text."""
+    return (
+        with_words(benchmark, "item_id")
+        .where(F.size("words") > 0)
+        .select(F.struct("item_id", F.xxhash64("words").alias("text")).alias("item_id"), "words")
+        .distinct()
+    )
+
+
+def phrase_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, near: bool = False) -> DataFrame:
     """(doc_id, n_words, n_hit, items): one row per row of ``docs``.
 
     A window is ``window`` consecutive words of an item; an item with fewer words, but not
     none, is one window. ``n_hit`` counts the words of the text that lie inside any occurrence
     of a window, and ``items`` lists the distinct ids of the items that occur, as sorted text.
     Null and blank texts have no words and match nothing. A doc_id must not repeat; items that
-    share an id count as one. Columns other than the id and ``text`` are ignored.
+    share an id count as one. Columns other than the id and ``text`` are ignored. With ``near``,
+    ``near_items`` lists the items that :func:`proximity_matches` finds, from the same index.
     """
     words = with_words(docs, "doc_id")
-    # Items that share an id stay apart while their windows are cut.
-    items = (
-        with_words(benchmark, "item_id")
-        .where(F.size("words") > 0)
-        .select(F.struct("item_id", F.xxhash64("words").alias("text")).alias("item_id"), "words")
-        .distinct()
-    )
+    items = _items(benchmark)
     index = build_index(words, items)
     windows = written(_item_windows(items, index, window), "item-windows")
     places = windows.select("term", "anchor", "length", "code").distinct()
@@ -96,6 +105,9 @@ def phrase_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW)
         .select("doc_id", F.size("words").alias("n_words"), F.array_sort(F.filter("c", same)).alias("found"))
     )
     found = written(found.select("doc_id", "n_words", _covered("found").alias("n_hit"), F.col("found.code").alias("codes")), "phrases")
+    if near:
+        close = _near_places(index, items).groupBy("doc_id").agg(F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("near_items"))
+        close = written(close, "near-passages")
     discard(index)
     of_item = windows.select("code", F.col("item_id.item_id").cast("string").alias("item")).distinct()
     items_found = (
@@ -104,9 +116,12 @@ def phrase_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW)
         .groupBy("doc_id")
         .agg(F.array_sort(F.collect_set("item")).alias("items"))
     )
-    return found.join(items_found, "doc_id", "left").select(
-        "doc_id", "n_words", "n_hit", F.coalesce("items", F.array().cast("array<string>")).alias("items")
-    )
+    lists = ["items"]
+    matches = found.join(items_found, "doc_id", "left")
+    if near:
+        lists.append("near_items")
+        matches = matches.join(close, "doc_id", "left")
+    return matches.select("doc_id", "n_words", "n_hit", *(F.coalesce(c, F.array().cast("array<string>")).alias(c) for c in lists))
 
 
 def _covered(spans: str):
@@ -120,36 +135,41 @@ def _covered(spans: str):
     return F.coalesce(F.aggregate(spans, zero, add, lambda seen: seen["n"]), F.lit(0).cast("long"))
 
 
-def proximity_matches(docs: DataFrame, benchmark: DataFrame, terms: int = 4, slack: int = 5) -> DataFrame:
-    """(doc_id, item_id, start): places where an item's rarest terms stand nearly as in the item.
+def proximity_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """(doc_id, item_id, start): places where rare terms of an item stand nearly as in the item.
 
-    Takes the ``terms`` rarest distinct terms of each item and reports where all of them occur
-    with offsets that differ by less than ``slack`` words from those in the item, so a passage
-    with a few words added, dropped or changed is still found. ``start`` is where the item
-    would begin. Items with fewer distinct terms, and those with a term that no text has, match
-    nothing. Null and blank texts and items are ignored.
+    An item is cut into stretches of STRETCH words or more, so that a copied part of it is found
+    too. The TERMS rarest distinct terms of a stretch vote, leaving out those that no text has.
+    VOTES of them must occur with offsets that differ by less than SLACK words from those in
+    the item, so a passage with some words added, dropped or changed is still found. ``start``
+    is where the item would begin. Stretches with fewer such terms match nothing. Null and
+    blank texts and items are ignored.
     """
-    items = with_words(benchmark, "item_id").where(F.size("words") > 0)
-    index = build_index(with_words(docs, "doc_id"), items)
+    items = _items(benchmark)
+    return _near_places(build_index(with_words(docs, "doc_id"), items), items)
+
+
+def _near_places(index: DataFrame, items: DataFrame) -> DataFrame:
     uses = index.groupBy("term").agg(F.count("*").alias("uses"))
-    rank = Window.partitionBy("item_id").orderBy("uses", "term")
+    last = F.greatest(F.floor(F.col("n") / STRETCH), F.lit(1)) - 1  # takes what remains of the item
     rare = (
-        items.select("item_id", F.posexplode("words").alias("place", "word"))
-        .groupBy("item_id", F.xxhash64("word").alias("term"))
+        items.select("item_id", F.size("words").alias("n"), F.posexplode("words").alias("place", "word"))
+        .groupBy("item_id", F.least(F.floor(F.col("place") / STRETCH), last).alias("stretch"), F.xxhash64("word").alias("term"))
         .agg(F.min("place").alias("place"))
-        .join(uses, "term", "left")
-        .withColumn("rank", F.row_number().over(rank))
-        .where(F.col("rank") <= terms)
+        .join(uses, "term")
+        .withColumn("rank", F.row_number().over(Window.partitionBy("item_id", "stretch").orderBy("uses", "term")))
+        .where(F.col("rank") <= TERMS)
     )
     diagonal = F.col("at") - F.col("place")
     # Overlapping buckets of twice the slack: offsets within the slack share at least one.
-    bucket = F.floor(diagonal / slack)
+    bucket = F.floor(diagonal / SLACK)
+    votes = F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1), F.col("rank"))))
     return (
-        index.join(rare, "term")
-        .select("doc_id", "item_id", "term", diagonal.alias("start"), F.explode(F.array(bucket, bucket + 1)).alias("bucket"))
-        .groupBy("doc_id", "item_id", "bucket")
-        .agg(F.count_distinct("term").alias("found"), F.min("start").alias("start"))
-        .where(F.col("found") == terms)
-        .select("doc_id", "item_id", F.greatest("start", F.lit(0)).alias("start"))
+        index.join(written(rare, "rare-terms").drop("uses"), "term")
+        .select("doc_id", "item_id", "stretch", "rank", diagonal.alias("start"), F.explode(F.array(bucket, bucket + 1)).alias("bucket"))
+        .groupBy("doc_id", "item_id", "stretch", "bucket")
+        .agg(votes.alias("votes"), F.min("start").alias("start"))
+        .where(F.col("votes") >= VOTES)
+        .select("doc_id", F.col("item_id.item_id").alias("item_id"), F.greatest("start", F.lit(0)).alias("start"))
         .distinct()
     )

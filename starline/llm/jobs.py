@@ -91,7 +91,7 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Words of each document that stand in a passage of a benchmark item, and the items."""
-    found = decontamination.phrase_matches(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    found = decontamination.phrase_matches(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), near=True)
     return found.select(
         "doc_id",
         F.col("n_words").cast("long").alias("n_words"),
@@ -99,6 +99,7 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
         F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
+        F.array_join("near_items", ",").alias("near_items"),
     )
 
 

@@ -61,6 +61,17 @@ def test_personal_data(spark):
     assert [s for s in found[6] if s.startswith("iban")] == ["iban:0:27"]
 
 
+def test_near_passages_with_changed_words_and_copied_parts(spark):
+    item = [f"w{k}" for k in range(48)]
+    changed = [w if k % 8 else f"new{k}" for k, w in enumerate(item)]
+    texts = [" ".join(changed), " ".join(["x"] * 9 + item[14:34]), " ".join(reversed(item)), "w1 w2 w3", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    bench = spark.createDataFrame([(1, " ".join([*item, "unseen", "never"]))], "item_id long, text string")
+    assert {r.doc_id for r in proximity_matches(docs, bench).collect()} == {0, 1}
+    found = phrase_matches(docs, bench, near=True).collect()
+    assert {r.doc_id: r.near_items for r in found} == {0: ["1"], 1: ["1"], 2: [], 3: [], 4: []}
+
+
 def test_ibans_end_where_their_country_says(spark):
     # Account numbers made up for the test, or known from documentation.
     texts = {
