@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starline.llm import decontamination, licenses, mixing, ngram_join, personal_data, sharding, token_files, toxicity, vector_join, warc
+from starline.llm import decontamination, exact_copies, licenses, mixing, ngram_join, personal_data, sharding, token_files, toxicity, vector_join, warc
 from starline.llm.words import plain_words
 
 
@@ -127,3 +127,8 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce("labels", F.lit("")).alias("labels"),
         F.coalesce("score", F.lit(0.0)).alias("score"),
     )
+
+
+def exact_text_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The copy that stays for each document, among texts equal but for their white space."""
+    return exact_copies.exact_copies(_table(spark, folder, "documents"))
