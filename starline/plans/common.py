@@ -10,6 +10,9 @@ from starline.operators.filters import NO_FILTER, SalesFilter
 from starline.operators.model import order_rows, sales_rows, supports_order_grain
 from starline.sources.tables import Sources, read_sources
 
+# What the six KPIs are computed from.
+KPI_INPUTS = ("order_id", "gross_revenue", "discount_amount", "net_revenue", "quantity", "days_to_ship")
+
 
 def filtered_sales(
     src: Sources, columns: Iterable[str], flt: SalesFilter | None = None,

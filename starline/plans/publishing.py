@@ -19,8 +19,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from starline.functions.labels import control_total_labels
 from starline.operators import checks, model
-from starline.plans.common import KPI_SELECT_SQL, SALES_ROWS_SQL
+from starline.operators.screening import screen_order_lines
+from starline.plans.common import KPI_INPUTS, KPI_SELECT_SQL, SALES_ROWS_SQL, filtered_sales
 from starline.schemas import (
     FACT_EXTRACT_LABELS,
     ORDER_DETAILS_FACT,
@@ -36,6 +38,7 @@ from starline.sources.tables import Sources, read_sources
 
 log = logging.getLogger(__name__)
 
+SOUND_LINES, FAULTY_LINES = "sound_order_lines", "faulty_order_lines"
 EXTRACTS = (catalog.FACT_TABLE, catalog.PRODUCT_TABLE, catalog.SUPPLIER_TABLE)
 
 
@@ -186,6 +189,33 @@ def refresh_star_schema(spark: SparkSession, source_dir: str,
     return spark.createDataFrame(rows, REFRESH_SCHEMA)
 
 
+def migrate_warehouse(spark: SparkSession, source_dir: str, out_dir: str | None = None,
+                      database: str = catalog.DEFAULT_DATABASE) -> DataFrame:
+    """The whole migration: stage the extracts, load them, report both sides' control totals.
+
+    One row per stage (``extract``, ``load``) and metric, with the total as printed text.
+    """
+    src, folder = read_sources(spark, source_dir), out_dir or run_dir(spark, "extract")
+    run_extract(src, folder, report=False)
+    run_load(spark, folder, database)
+    extracted = checks.control_totals(filtered_sales(src, KPI_INPUTS), with_rows=False)
+    stages = {"extract": extracted, "load": published_control_totals(spark, database)}
+    return checks.union_all([
+        control_total_labels(totals).select(F.lit(stage).alias("stage"), "metric", "label")
+        for stage, totals in stages.items()
+    ])
+
+
+def split_faulty_order_lines(spark: SparkSession, source_dir: str,
+                             database: str = catalog.DEFAULT_DATABASE) -> DataFrame:
+    """Store sound and faulty order lines as two tables; return the faulty ones with reasons.
+
+    One pass writes both tables. A rerun replaces them.
+    """
+    lines = screen_order_lines(read_sources(spark, source_dir))
+    return catalog.publish_split(lines, database, SOUND_LINES, FAULTY_LINES, "reasons")
+
+
 def load_control_totals(spark: SparkSession, source_dir: str,
                         database: str = catalog.DEFAULT_DATABASE) -> DataFrame:
     """Publish the fact from the sources, then recompute the totals on the table."""
@@ -276,3 +306,28 @@ PRODUCT_VIEW_SQL = f"WITH {SALES_ROWS_SQL}\nSELECT * FROM product_dim ORDER BY p
 SUPPLIERS_VIEW_SQL = """
 SELECT supplier_id, company_name, contact_name, contact_title, city, country
 FROM suppliers ORDER BY supplier_id"""
+
+
+MIGRATE_WAREHOUSE_SQL = f"""WITH {SALES_ROWS_SQL}
+, t AS (SELECT {KPI_SELECT_SQL} FROM sales)
+, labels AS (
+    SELECT 'orders' AS metric, CAST(orders AS VARCHAR) AS label FROM t
+    UNION ALL SELECT 'gross_revenue', format('{{:,.2f}}', CAST(gross_revenue AS DOUBLE)) FROM t
+    UNION ALL SELECT 'discount_amount', format('{{:,.2f}}', CAST(discount_amount AS DOUBLE)) FROM t
+    UNION ALL SELECT 'net_revenue', format('{{:,.2f}}', CAST(net_revenue AS DOUBLE)) FROM t
+    UNION ALL SELECT 'quantity', format('{{:,}}', quantity) FROM t
+    UNION ALL SELECT 'avg_days_to_ship', format('{{:.2f}}', avg_days_to_ship) FROM t
+)
+SELECT stage, metric, label FROM labels, (VALUES ('extract'), ('load')) AS s(stage)"""
+
+SPLIT_FAULTY_ORDER_LINES_SQL = """
+SELECT * FROM (
+    SELECT od.*, concat_ws(',',
+        CASE WHEN od.order_id NOT IN (SELECT order_id FROM order_headers) THEN 'unknown_order' END,
+        CASE WHEN od.product_id NOT IN (
+            SELECT p.product_id FROM products p JOIN categories c ON p.category_id = c.category_id
+        ) THEN 'unknown_product' END,
+        CASE WHEN od.unit_price IS NULL THEN 'missing_price' END,
+        CASE WHEN od.discount IS NULL THEN 'missing_discount' END) AS reasons
+    FROM order_details od
+) WHERE reasons <> ''"""

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from starline.functions import labels
 from starline.functions.measures import net_revenue_col
-from starline.operators import reports
+from starline.operators import baskets, reports
 from starline.operators.filters import SalesFilter
 from starline.operators.model import product_dim
 from starline.plans.common import (
+    KPI_INPUTS,
     KPI_SELECT_SQL,
     PERFORMANCE_SELECT_SQL,
     filtered_sales,
@@ -25,7 +26,6 @@ from starline.plans.common import (
 )
 
 MONEY = ("gross_revenue", "discount_amount", "net_revenue")
-KPI_INPUTS = ("order_id", *MONEY, "quantity", "days_to_ship")
 PERF_INPUTS = ("order_id", *MONEY, "quantity")
 
 
@@ -219,6 +219,31 @@ FROM sales WHERE product_name IS NOT NULL GROUP BY 1 ORDER BY orders DESC, produ
 LIMIT 5""")
 
 
+def products_bought_together(spark: SparkSession, source_dir: str, flt: SalesFilter | None = None,
+                             k: int = 5) -> DataFrame:
+    """For each product, the ``k`` others most often in the same orders, with share and lift."""
+    return baskets.companions(_sales(spark, source_dir, ("order_id", "product_name"), flt), k)
+
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = with_sales("""
+, baskets AS (SELECT DISTINCT order_id, product_name FROM sales WHERE product_name IS NOT NULL)
+, n AS (SELECT product_name, COUNT(*) AS orders FROM baskets GROUP BY 1)
+, pairs AS (
+    SELECT a.product_name, b.product_name AS companion, COUNT(*) AS orders_together
+    FROM baskets a JOIN baskets b ON a.order_id = b.order_id AND a.product_name <> b.product_name
+    GROUP BY 1, 2
+), ranked AS (
+    SELECT *, CAST(row_number() OVER (
+        PARTITION BY product_name ORDER BY orders_together DESC, companion) AS INTEGER) AS rank
+    FROM pairs
+)
+SELECT r.product_name, rank, companion, orders_together, orders_together / p.orders AS share,
+       orders_together / p.orders / (c.orders / (SELECT COUNT(DISTINCT order_id) FROM baskets))
+           AS lift
+FROM ranked r JOIN n p ON r.product_name = p.product_name JOIN n c ON r.companion = c.product_name
+WHERE rank <= 5 ORDER BY r.product_name, rank""")
+
+
 def bottom_products(spark: SparkSession, source_dir: str, flt: SalesFilter | None = None,
                     k: int = 5) -> DataFrame:
     return reports.bottom_products(_sales(spark, source_dir, ("order_id", "product_name"), flt),

@@ -102,6 +102,22 @@ def publish_table(df: DataFrame, database: str, name: str,
     return rows
 
 
+def publish_split(rows: DataFrame, database: str, without: str, having: str, reason: str) -> DataFrame:
+    """Replace two tables in one pass: rows whose ``reason`` is NULL, without that column, and the others.
+
+    Returns the rows that have a reason, as written.
+    """
+    spark = rows.sparkSession
+    path = _new_version(spark, database, having)
+    rows.withColumn("_has_reason", F.col(reason).isNotNull()).write.partitionBy("_has_reason").parquet(path)
+    plain = rows.drop(reason)
+    _register(spark, database, without, f"{path}/_has_reason=false", plain, None)
+    _register(spark, database, having, f"{path}/_has_reason=true", rows, None)
+    # Reads the whole folder, so that it is there even if no row has a reason.
+    return spark.read.schema(f"{', '.join(f'{quote(f.name)} {f.dataType.simpleString()}' for f in rows.schema)}, _has_reason boolean").parquet(
+        path).where("_has_reason").drop("_has_reason")
+
+
 def fact_with_partition(fact: DataFrame) -> DataFrame:
     return fact.select(*FACT_COLUMNS, order_month().alias(PARTITION_COLUMN))
 

@@ -203,8 +203,8 @@ def test_reconciliation_flags_a_wrong_expectation(spark, src):
     cols = ("order_id", "gross_revenue", "discount_amount", "net_revenue", "quantity",
             "days_to_ship")
     k = reports.kpi_overview(filtered_sales(src, cols, WINDOW))
-    out = checks.reconcile_kpis(spark, k, {"gross_revenue": (1378.0, 0.0), "orders": (5.0, 0.5),
-                                           "avg_days_to_ship": (4.0, 0.001)})
+    expected = {"gross_revenue": (1378.0, 0.0), "orders": (5.0, 0.5), "avg_days_to_ship": (4.0, 0.001)}
+    out = checks.reconcile_kpis(k, checks.expected_kpis(spark, expected))
     got = {r.metric: (r.actual, r.expected, r.ok) for r in out.collect()}
     assert got["gross_revenue"] == (1378.0, 1378.0, True)
     assert got["orders"] == (4.0, 5.0, False)

@@ -41,6 +41,7 @@ CASES = {
     "country_city_rollup": (S.country_city_rollup, S.COUNTRY_CITY_ROLLUP_SQL, True),
     "orders_by_product": (S.orders_by_product, S.ORDERS_BY_PRODUCT_SQL, True),
     "top_products": (S.top_products, S.TOP_PRODUCTS_SQL, True),
+    "products_bought_together": (S.products_bought_together, S.PRODUCTS_BOUGHT_TOGETHER_SQL, True),
     "bottom_products": (S.bottom_products, S.BOTTOM_PRODUCTS_SQL, True),
     "top_products_per_category": (S.top_products_per_category, S.TOP_PRODUCTS_PER_CATEGORY_SQL,
                                   True),
@@ -74,6 +75,8 @@ CASES = {
     "load_control_totals": (P.load_control_totals, P.LOAD_CONTROL_TOTALS_SQL, True),
     "extract_load_reconciliation": (P.extract_load_reconciliation,
                                     P.EXTRACT_LOAD_RECONCILIATION_SQL, True),
+    "migrate_warehouse": (P.migrate_warehouse, P.MIGRATE_WAREHOUSE_SQL, False),
+    "split_faulty_order_lines": (P.split_faulty_order_lines, P.SPLIT_FAULTY_ORDER_LINES_SQL, False),
     "product_view": (P.product_view, P.PRODUCT_VIEW_SQL, False),
     "suppliers_view": (P.suppliers_view, P.SUPPLIERS_VIEW_SQL, False),
     "csv_roundtrip": (P.csv_roundtrip, P.CSV_ROUNDTRIP_SQL, False),
