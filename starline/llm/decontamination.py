@@ -35,9 +35,12 @@ def _item_windows(items: DataFrame, index: DataFrame, window: int) -> DataFrame:
         .groupBy("item_id")
         .agg(F.array_sort(F.collect_list(F.struct("at", F.coalesce("uses", F.lit(0)).alias("uses"), "term", "word"))).alias("w"))
         .withColumn("length", F.least(F.lit(window), F.size("w")))
-        .select("item_id", "w", "length", F.explode(F.sequence(F.lit(0), F.size("w") - F.col("length"))).alias("first"))
+        # Each window gets only its own words, so a long item costs no more than its windows.
+        .select("item_id", "length", F.explode(F.transform(
+            F.sequence(F.lit(0), F.size("w") - F.col("length")), lambda first: F.slice("w", first + 1, F.col("length"))
+        )).alias("words"))
     )
-    words = F.slice("w", F.col("first") + 1, F.col("length"))
+    words = F.col("words")
     rarest = F.array_min(F.transform(words, lambda x: F.struct(x["uses"], x["at"], x["term"])))
     return (
         by_item.withColumn("rarest", rarest)
@@ -46,7 +49,7 @@ def _item_windows(items: DataFrame, index: DataFrame, window: int) -> DataFrame:
             "item_id",
             "length",
             F.xxhash64(F.transform(words, lambda x: x["word"])).alias("code"),
-            (F.col("rarest.at") - F.col("first")).alias("anchor"),
+            (F.col("rarest.at") - words[0]["at"]).alias("anchor"),
             F.col("rarest.term").alias("term"),
         )
     )

@@ -28,9 +28,13 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mixed_corpus(spark: SparkSession, folder: str) -> DataFrame:
-    """Words that the mix takes from each document, beside its source's size and target."""
+    """Words that the mix takes from each document, beside its source's size and target.
+
+    ``pieces`` lists the shard, random place there and words of each piece taken.
+    """
     sized, pieces = mixing.plan_mix(_table(spark, folder, "documents"))
-    taken = pieces.groupBy("doc_id").agg(F.sum("n_words").alias("taken"))
+    piece = F.concat_ws(":", "shard", "place", "n_words")  # a document has a few at most
+    taken = pieces.groupBy("doc_id").agg(F.sum("n_words").alias("taken"), F.array_join(F.array_sort(F.collect_list(piece)), ",").alias("pieces"))
     return sized.join(taken, "doc_id", "left").withColumn("taken", F.coalesce("taken", F.lit(0)).cast("long"))
 
 

@@ -26,6 +26,7 @@ SHARDS = 64
 BLOCKS = 200_000  # in the whole mix; their size follows from it
 MAX_SOURCES = 100_000
 DOCS_A_BUCKET = 4096
+FILES_A_SHARD = 16
 SEED = 17
 
 
@@ -159,11 +160,23 @@ def mixed_texts(docs: DataFrame, **options) -> DataFrame:
     Takes the options of :func:`plan_mix`. ``n_chars`` is set to the new length where the
     column exists; all other columns stay. Documents that the mix takes twice come twice.
     """
-    _, pieces = plan_mix(docs, **options)
-    chosen = pieces.select(F.col("doc_id").alias("_id"), *(F.col(c).alias(f"_{c}") for c in ("from_word", "n_words", "size")))
-    part = F.array_join(F.slice(spaced_words(F.col("text")), F.col("_from_word").cast("int") + 1, F.col("_n_words").cast("int")), " ")
-    whole = F.col("_n_words") == F.col("_size")
-    mixed = docs.join(chosen, F.col("doc_id") == F.col("_id")).withColumn("text", F.when(whole, F.col("text")).otherwise(part))
+    return _cut(docs, plan_mix(docs, **options)[1]).select("doc.*")
+
+
+def write_mix(docs: DataFrame, folder: str, **options) -> None:
+    """Writes the mix as Parquet, a folder for each shard, with the texts of a file in random order."""
+    pieces = plan_mix(docs, **options)[1]
+    texts = _cut(docs, pieces).select("shard", "place", "doc")
+    texts.repartition("shard", F.pmod("place", F.lit(FILES_A_SHARD))).sortWithinPartitions("shard", "place").select(
+        F.col("shard").alias("_shard"), "doc.*"
+    ).write.partitionBy("_shard").parquet(folder)
+
+
+def _cut(docs: DataFrame, pieces: DataFrame) -> DataFrame:
+    """The pieces with ``doc``: their row of ``docs``, its text cut where the piece is."""
+    part = F.array_join(F.slice(spaced_words(F.col("doc.text")), F.col("from_word").cast("int") + 1, F.col("n_words").cast("int")), " ")
+    whole = F.col("n_words") == F.col("size")
+    doc = F.col("doc").withField("text", F.when(whole, F.col("doc.text")).otherwise(part))
     if "n_chars" in docs.columns:
-        mixed = mixed.withColumn("n_chars", F.when(whole, F.col("n_chars")).otherwise(F.length("text")))
-    return mixed.select(*docs.columns)
+        doc = doc.withField("n_chars", F.when(whole, F.col("doc.n_chars")).otherwise(F.length(part).cast(docs.schema["n_chars"].dataType)))
+    return docs.select("doc_id", F.struct("*").alias("doc")).join(pieces, "doc_id").withColumn("doc", doc)

@@ -21,6 +21,7 @@ clusters above a fixed size are compared in pairs of blocks, each in a task of i
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -35,16 +36,23 @@ from starline.llm.words import coded_words, mixed, text_slices, word_hashes
 
 WORDS = 5
 PERCENT = 80
-# Of two sets that are 80% alike, all of the 24 smallest hashes of the union are missing on one
-# side with a probability of 0.2 ** 24, below that of a collision between two 64-bit hashes.
-# Sets of under 115 shingles keep every hash that the exact bound needs.
-SMALLEST = 24
+# Chance to miss a pair that is just as similar as asked, about that of two 64-bit hashes to collide.
+MISS = 2e-17
 CELL_BLOCK = 4096  # points in one block of a cell
 SET_BLOCK = 4_000_000  # shingles in one block of a candidate cluster (32 MB)
 FANOUT = 16
 
 
-def near_texts(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
+def smallest_hashes(percent: int) -> int:
+    """Smallest hashes of a set that are enough to meet every set that is as similar.
+
+    One side lacks each of the union's smallest hashes with a probability of 1 - percent / 100
+    at most. At 80% these are 24 hashes, and at 50% they are 56.
+    """
+    return 1 if percent == 100 else math.ceil(math.log(MISS) / math.log(1 - percent / 100))
+
+
+def near_texts(docs: DataFrame, words: int = WORDS, percent: int = PERCENT, exact: bool = False) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of ``docs``.
 
     Words are runs of anything but ASCII white space, with A-Z in lower case. A text of fewer
@@ -52,9 +60,11 @@ def near_texts(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> D
     ``percent`` (50 or more) of all their distinct shingles. ``component_id`` is the smallest
     doc_id reachable by links, itself included. Null, empty and blank texts have no shingles
     and link with nothing. Ids must not be null. Columns other than doc_id and text are ignored.
+    Large sets meet by :func:`smallest_hashes`; with ``exact`` they meet by as many hashes as rule
+    out any miss, which is a fifth of the set at 80%.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    points = written(texts.mapInArrow(_points(words, percent), _POINT), "shingle-points")
+    points = written(texts.mapInArrow(_points(words, percent, None if exact else smallest_hashes(percent)), _POINT), "shingle-points")
     same = ["n", "sum1", "sum2"]
     classes = written(
         points.where("n > 0")
@@ -105,14 +115,15 @@ def _groups(n: int) -> int:
     return 1 << max(2, (n // 4).bit_length())
 
 
-def _points(words: int, percent: int) -> Callable:
+def _points(words: int, percent: int, most: int | None) -> Callable:
     def points(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch):
                 rows = []
                 for s in _shingle_sets(part, words):
                     n = len(s)
-                    prefix = min(SMALLEST, n - -(-n * percent // 100) + 1) if n else 0
+                    prefix = n - -(-n * percent // 100) + 1 if n else 0
+                    prefix = min(prefix, most or prefix)
                     groups = _groups(n)
                     counts = np.bincount((s >> np.uint64(20)).astype(np.int64) & (groups - 1), minlength=groups)
                     other = mixed(s + np.uint64(0x632BE59BD9B4E019))

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starline.llm.storage import written
+from starline.sources.catalog import quote
 
 SLOTS = 4096
 SHARDS = 16
@@ -90,7 +91,7 @@ def add_shard(docs: DataFrame, slot_map: DataFrame) -> DataFrame:
     """
     slots = slot_map.count()  # the map has a row for each slot, a few thousand at most
     rows = docs.drop("shard").withColumn("virtual_slot", slot_of(slots=slots))
-    return rows.join(F.broadcast(slot_map.select("virtual_slot", "shard")), "virtual_slot").select(*rows.columns, "shard")
+    return rows.join(F.broadcast(slot_map.select("virtual_slot", "shard")), "virtual_slot").select(*map(quote, rows.columns), "shard")
 
 
 def shard_rows(docs: DataFrame, slot_map: DataFrame) -> DataFrame:

@@ -58,6 +58,15 @@ def _remove(spark: SparkSession, folders: Iterable[str]) -> None:
         _made.discard(folder)
 
 
+def shared_folder(spark: SparkSession, folder: str | None, purpose: str) -> str:
+    """``folder``, or a fresh one for ``purpose``, with the file system that Spark takes it to be on.
+
+    A path without a scheme lies on the cluster's default file system, which tasks can't know.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder or run_dir(spark, purpose))
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
+
+
 def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
     """File system and path of a folder, for tasks that write or read binary files.
 

@@ -24,9 +24,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starline.llm.storage import open_folder, written
+from starline.llm.storage import open_folder, shared_folder, written
 from starline.llm.words import coded_words, text_slices
-from starline.session import run_dir
 
 END = 2
 SHARD_TOKENS = 1 << 23
@@ -250,7 +249,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str | None = None
     consecutive documents. Files go to ``folder``, by default a new one in the shared working
     folder; only those of finished tasks are listed. Doc_ids must not be null.
     """
-    folder = folder or run_dir(docs.sparkSession, "tokens")
+    folder = shared_folder(docs.sparkSession, folder, "tokens")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder.at(tokenizer)

@@ -16,6 +16,7 @@ little and the join compares all vectors of a label, block by block; results sta
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,7 +30,9 @@ from starline.llm.sorted_groups import sorted_groups
 from starline.llm.storage import written
 
 BLOCK = 2048  # vectors on either side of one comparison
-MAX_PIVOTS = 64
+# Pivots grow with the root of the largest label's vectors. Where no cell can be left out, a vector
+# is then copied no more often than blocks of this size make it be, or than to 128 cells.
+VECTORS_PER_SQUARE = 16
 SLACK = 1e-6  # widens the pivot bound by more than double rounding can err
 
 
@@ -87,12 +90,12 @@ def _comparable(v: Column) -> Column:
 
 
 def _pivots(copies: DataFrame) -> np.ndarray:
-    """Pivots of the most common length: one per block of the largest label, at most MAX_PIVOTS."""
+    """Pivots of the most common length, as many as the root of the largest label's vectors asks for."""
     largest = copies.groupBy("space").agg(F.count("*").alias("n"), F.first(F.size("v")).alias("dim"))
     top = largest.orderBy(F.desc("n"), "space").first()
     if top is None:
         return np.zeros((0, 0))
-    n = min(MAX_PIVOTS, -(-top["n"] // BLOCK))
+    n = math.ceil(math.sqrt(top["n"] / VECTORS_PER_SQUARE))
     chosen = copies.where(F.size("v") == top["dim"]).orderBy(F.xxhash64("id"), "id").limit(n)
     return _unit(np.array([r["v"] for r in chosen.select("v").collect()]))
 

@@ -18,8 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starline.llm.storage import open_folder, written
-from starline.session import run_dir
+from starline.llm.storage import open_folder, shared_folder, written
 
 LEAST_BYTES = 1000  # shorter payloads are stored again rather than referred to
 FILE_BYTES = 1 << 30
@@ -42,7 +41,7 @@ def write_archives(pages: DataFrame, folder: str | None = None, file_bytes: int
     A task that is run again writes new files, and only those of finished tasks are listed.
     Ids must not be null or repeat. An empty table gives no archives.
     """
-    folder = folder or run_dir(pages.sparkSession, "warc")
+    folder = shared_folder(pages.sparkSession, folder, "warc")
     html = F.coalesce("html", F.lit(""))
     payloads = pages.select("page_id", F.sha1(html).alias("digest"), F.octet_length(html).alias("n")).where(F.col("n") >= LEAST_BYTES)
     stored = payloads.groupBy("digest", "n").agg(F.max("page_id").alias("stored"), F.count("*").alias("pages")).where("pages > 1")
