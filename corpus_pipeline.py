@@ -1,7 +1,9 @@
 """From raw documents to a sharded training mix.
 
 Each stage takes the documents that the one before kept and returns those that it keeps, with
-the same columns; the last adds the shard. Between stages the documents are written as Parquet
+the same columns; the last adds the shard. Texts that are null or empty are kept but for the mix,
+which takes words and so leaves them out. Of repeated texts one stays. Further columns of any name are
+handed on, and an empty table stays empty. Between stages the documents are written as Parquet
 to the shared working folder, so a stage never computes an earlier one again.
 """
 
@@ -14,13 +16,17 @@ from pyspark.sql import functions as F
 
 from starline.llm import decontamination, mixing, ngram_join, sharding, toxicity
 from starline.llm.storage import written, written_alone
+from starline.sources.catalog import quote
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents below the toxicity threshold of their language."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     model = toxicity.fit_toxicity(docs, labels)
-    return toxicity.score_toxicity(docs, model).where(~F.col("toxic_text")).select(*docs.columns)
+    # Columns that the classifier doesn't read keep out of its way, whatever their names.
+    named = docs.toDF(*(c if c in ("doc_id", "text", "lang") else f"column{i}" for i, c in enumerate(docs.columns)))
+    kept = toxicity.score_toxicity(named, model).where(~F.col("toxic_text"))
+    return kept.drop("toxicity", "toxic_text").toDF(*docs.columns)
 
 
 def _without(docs: DataFrame, found: Callable[[], DataFrame]) -> DataFrame:
@@ -30,7 +36,7 @@ def _without(docs: DataFrame, found: Callable[[], DataFrame]) -> DataFrame:
     only if the ids are too many to broadcast. What the search itself wrote isn't needed any more.
     """
     ids = written_alone(docs.sparkSession, lambda: found().select("doc_id"), "dropped-ids")
-    return docs.join(ids, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(ids, "doc_id", "left_anti").select(*map(quote, docs.columns))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
