@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from starline.functions.labels import control_total_labels
-from starline.operators import checks, model
+from starline.operators import checks, model, text_repairs
 from starline.operators.screening import screen_order_lines
 from starline.plans.common import KPI_INPUTS, KPI_SELECT_SQL, SALES_ROWS_SQL, filtered_sales
 from starline.schemas import (
@@ -39,6 +39,7 @@ from starline.sources.tables import Sources, read_sources
 log = logging.getLogger(__name__)
 
 SOUND_LINES, FAULTY_LINES = "sound_order_lines", "faulty_order_lines"
+CLEAN_DATABASE, CORRECTIONS = "clean_sources", "text_corrections"
 EXTRACTS = (catalog.FACT_TABLE, catalog.PRODUCT_TABLE, catalog.SUPPLIER_TABLE)
 
 
@@ -216,6 +217,27 @@ def split_faulty_order_lines(spark: SparkSession, source_dir: str,
     return catalog.publish_split(lines, database, SOUND_LINES, FAULTY_LINES, "reasons")
 
 
+def publish_sales_for_slicers(spark: SparkSession, source_dir: str,
+                              database: str = catalog.DEFAULT_DATABASE) -> DataFrame:
+    """Store the sales view clustered for slicers; report how many files hold each value.
+
+    ``catalog.read_for_slicers`` reads a selection from the stored table.
+    """
+    catalog.publish_for_slicers(model.sales_view(read_sources(spark, source_dir)), database)
+    return catalog.slicer_parts(spark, database)
+
+
+def clean_source_texts(spark: SparkSession, source_dir: str, database: str = CLEAN_DATABASE) -> DataFrame:
+    """Store corrected customers, employees and order headers; return every correction made."""
+    src = read_sources(spark, source_dir)
+    catalog.ensure_database(spark, database)
+    catalog.publish_table(text_repairs.corrections(src), database, CORRECTIONS)
+    made = spark.table(catalog.qualified(database, CORRECTIONS))
+    for name, table in text_repairs.corrected_tables(src, made).items():
+        catalog.publish_table(table, database, name)
+    return made
+
+
 def load_control_totals(spark: SparkSession, source_dir: str,
                         database: str = catalog.DEFAULT_DATABASE) -> DataFrame:
     """Publish the fact from the sources, then recompute the totals on the table."""
@@ -331,3 +353,25 @@ SELECT * FROM (
         CASE WHEN od.discount IS NULL THEN 'missing_discount' END) AS reasons
     FROM order_details od
 ) WHERE reasons <> ''"""
+
+
+_SPELLINGS_SQL = """
+SELECT '{table}' AS table_name, '{column}' AS column_name, {column} AS old_value, COUNT(*) AS n,
+       nfc_normalize(regexp_replace({column}, '^\\s+|\\s+$', '', 'g')) AS tidy
+FROM {table} WHERE {column} IS NOT NULL GROUP BY {column}"""
+
+CLEAN_SOURCE_TEXTS_SQL = f"""
+WITH found AS ({" UNION ALL ".join(_SPELLINGS_SQL.format(table=t, column=c) for t, c in text_repairs.NAME_COLUMNS)}),
+totals AS (SELECT *, SUM(n) OVER (PARTITION BY table_name, column_name, tidy) AS total FROM found),
+spelled AS (
+    SELECT *, FIRST_VALUE(tidy) OVER (PARTITION BY table_name, column_name, lower(tidy) ORDER BY total DESC, tidy) AS new_value
+    FROM totals
+), codes AS (
+    SELECT lower(regexp_replace(customer_id, '^\\s+|\\s+$', '', 'g')) AS code, MIN(customer_id) AS customer_id
+    FROM customers GROUP BY 1 HAVING COUNT(DISTINCT customer_id) = 1
+)
+SELECT table_name, column_name, old_value, new_value, n AS rows_changed FROM spelled WHERE old_value <> new_value
+UNION ALL
+SELECT 'order_headers', 'customer_id', o.customer_id, c.customer_id, COUNT(*)
+FROM order_headers o JOIN codes c ON lower(regexp_replace(o.customer_id, '^\\s+|\\s+$', '', 'g')) = c.code
+WHERE o.customer_id NOT IN (SELECT customer_id FROM customers) GROUP BY ALL"""

@@ -14,7 +14,7 @@ each partition is re-pointed with one catalog update.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from posixpath import dirname
 from urllib.parse import unquote
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from starline.operators.filters import NO_FILTER, SalesFilter
 from starline.operators.model import view_over
-from starline.schemas import FACT_COLUMNS, PRODUCT_DIM, SUPPLIERS_DIM, VIEW_PRODUCT_COLUMNS
+from starline.schemas import FACT_COLUMNS, PRODUCT_DIM, SUPPLIERS_DIM, VIEW_COLUMNS, VIEW_PRODUCT_COLUMNS
 
 DEFAULT_DATABASE = "sales_mart"
 FACT_TABLE = "order_details_fact"
@@ -33,6 +33,8 @@ SUPPLIER_TABLE = "suppliers_dim"
 SALES_VIEW = "v_order_details"
 PRODUCT_VIEW = "v_product"
 SUPPLIER_VIEW = "v_suppliers"
+SLICER_TABLE = "sales_by_slicer"
+SLICERS = ("category_name", "country", "title")
 PARTITION_COLUMN = "order_month"
 UNDATED = "undated"
 
@@ -60,10 +62,11 @@ def _new_version(spark: SparkSession, database: str, name: str) -> str:
     return f"{root}/{name}/v-{uuid.uuid4().hex[:12]}"
 
 
-def _write_counted(df: DataFrame, path: str, partition_by: str | None) -> int:
+def _write_counted(df: DataFrame, path: str, partition_by: str | None,
+                   options: Mapping[str, str] | None = None) -> int:
     """Write ``df`` as Parquet and return the rows written, counted during the write."""
     obs = Observation()
-    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
+    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").options(**(options or {}))
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
@@ -118,6 +121,47 @@ def publish_split(rows: DataFrame, database: str, without: str, having: str, rea
         path).where("_has_reason").drop("_has_reason")
 
 
+def publish_for_slicers(view: DataFrame, database: str = DEFAULT_DATABASE,
+                        options: Mapping[str, str] | None = None) -> int:
+    """Store the sales view so that a slicer selection reads only parts that can match.
+
+    Rows are kept by order month, and within a month in order of category, country and title. So
+    each value fills a few stretches, and Parquet's statistics and dictionaries let a reader pass
+    over the rest. Names too varied for a dictionary get Bloom filters. ``options`` go to the
+    Parquet writer. Returns the row count.
+    """
+    spark = view.sparkSession
+    path = _new_version(spark, database, SLICER_TABLE)
+    rows = view.select(*VIEW_COLUMNS, order_month().alias(PARTITION_COLUMN))
+    # The order id spreads one hot combination over several tasks.
+    order = [PARTITION_COLUMN, *SLICERS, "order_id"]
+    bloom = {f"parquet.bloom.filter.enabled#{c}": "true" for c in ("product_name", "city", "employee_name")}
+    count = _write_counted(rows.repartitionByRange(*order).sortWithinPartitions(*order), path, PARTITION_COLUMN,
+                           {**bloom, **(options or {})})
+    _register(spark, database, SLICER_TABLE, path, rows, PARTITION_COLUMN)
+    return count
+
+
+def read_for_slicers(spark: SparkSession, flt: SalesFilter = NO_FILTER, database: str = DEFAULT_DATABASE) -> DataFrame:
+    """The sales rows that ``flt`` keeps, from the table that ``publish_for_slicers`` stored."""
+    table = spark.table(qualified(database, SLICER_TABLE))
+    if flt.date_range_set:
+        table = table.where(F.col(PARTITION_COLUMN).between(flt.start.strftime("%Y-%m"), flt.end.strftime("%Y-%m")))
+    return flt.apply(table).select(*VIEW_COLUMNS)
+
+
+def slicer_parts(spark: SparkSession, database: str = DEFAULT_DATABASE) -> DataFrame:
+    """For each slicer value its rows, and how many of the stored files hold any of them."""
+    table = spark.table(qualified(database, SLICER_TABLE))
+    values = F.array(*(F.struct(F.lit(c).alias("slicer"), F.col(c).alias("value")) for c in (*SLICERS, PARTITION_COLUMN)))
+    per_file = table.select(F.col("_metadata.file_path").alias("file"), F.inline(values)).groupBy("slicer", "value", "file").agg(F.count("*").alias("rows"))
+    files = per_file.where(F.col("slicer") == PARTITION_COLUMN).agg(F.count_distinct("file")).scalar()
+    return (
+        per_file.groupBy("slicer", "value").agg(F.sum("rows").alias("row_count"), F.count("*").alias("files_with_value"))
+        .withColumn("all_files", files).orderBy("slicer", "value")
+    )
+
+
 def fact_with_partition(fact: DataFrame) -> DataFrame:
     return fact.select(*FACT_COLUMNS, order_month().alias(PARTITION_COLUMN))
 
@@ -256,12 +300,29 @@ def merge_fact_orders(batch: DataFrame, database: str = DEFAULT_DATABASE) -> int
     if not touched:
         return 0
     kept = current.where(F.col(PARTITION_COLUMN).isin(touched)).join(keys, "order_id", "left_anti")
-    rewritten = kept.select(*new_rows.columns).unionByName(new_rows)
-    root = ensure_database(spark, database)
-    path = f"{root}/{FACT_TABLE}/m-{uuid.uuid4().hex[:12]}"
-    rewritten.hint("rebalance", PARTITION_COLUMN).write.mode("errorifexists").partitionBy(PARTITION_COLUMN).parquet(path)
+    _swap_months(kept.select(*new_rows.columns).unionByName(new_rows), database, FACT_TABLE, touched)
+    return len(touched)
+
+
+def replace_months(rows: DataFrame, database: str, name: str) -> int:
+    """Replace the months that ``rows`` hold in a published table; all others stay as they are.
+
+    Returns the number of months.
+    """
+    # Partition values only: at most one per calendar month of the data.
+    months = sorted(r[0] for r in rows.select(PARTITION_COLUMN).distinct().collect())
+    if months:
+        _swap_months(rows, database, name, months)
+    return len(months)
+
+
+def _swap_months(rows: DataFrame, database: str, name: str, months: list[str]) -> None:
+    """Write ``rows`` to a new folder and point each of ``months`` there, or drop it if it has none."""
+    spark, table = rows.sparkSession, qualified(database, name)
+    path = f"{ensure_database(spark, database)}/{name}/m-{uuid.uuid4().hex[:12]}"
+    rows.hint("rebalance", PARTITION_COLUMN).write.mode("errorifexists").partitionBy(PARTITION_COLUMN).parquet(path)
     written = {r[0] for r in spark.read.parquet(path).select(PARTITION_COLUMN).distinct().collect()}
-    for month in touched:
+    for month in months:
         spec = f"PARTITION ({quote(PARTITION_COLUMN)} = '{month}')"
         if month in written:
             location = f"{path}/{PARTITION_COLUMN}={month}"
@@ -270,4 +331,3 @@ def merge_fact_orders(batch: DataFrame, database: str = DEFAULT_DATABASE) -> int
         else:
             spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {spec}")
     spark.catalog.refreshTable(table)
-    return len(touched)
