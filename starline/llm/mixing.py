@@ -10,9 +10,11 @@ takes disjoint stretches of it. A source with a target above its size is gone th
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,32 +26,21 @@ SHARE = 1.5  # words of the mix, as a share of all words
 MAX_REPEAT = 2  # times that a source is gone through at most
 SHARDS = 64
 BLOCKS = 200_000  # in the whole mix; their size follows from it
-MAX_SOURCES = 100_000
+SOURCES_A_GROUP = 4096
 DOCS_A_BUCKET = 4096
 FILES_A_SHARD = 16
 SEED = 17
 
 
-def share_out(sizes: Sequence[int], weights: Sequence[float], total: float, most: float = MAX_REPEAT) -> list[float]:
-    """Targets in proportion to the weights, none above ``most`` times its size.
+def split_blocks(blocks: np.ndarray, shards: int, seed: int | Sequence[int] = SEED, totals: np.ndarray | None = None) -> np.ndarray:
+    """Blocks of each source for each shard, as a matrix (shards, sources) of exact quotas.
 
-    What a full source can't take is shared out again among the others, by weight.
+    ``totals`` are the blocks that each shard gets in all, by default equal but for one.
     """
-    targets = [0.0] * len(sizes)
-    open_ = set(range(len(sizes)))
-    while open_:
-        rest = total - sum(t for i, t in enumerate(targets) if i not in open_)
-        unit = rest / sum(weights[i] for i in open_)
-        full = {i for i in open_ if weights[i] * unit > most * sizes[i]}
-        for i in full or open_:
-            targets[i] = float(most * sizes[i]) if full else weights[i] * unit
-        open_ -= full or open_
-    return targets
-
-
-def split_blocks(blocks: np.ndarray, shards: int, seed: int = SEED) -> np.ndarray:
-    """Blocks of each source for each shard, as a matrix (shards, sources) of exact quotas."""
     draw = np.random.default_rng(seed)
+    blocks = np.asarray(blocks, dtype=np.int64)
+    if totals is None:
+        totals = np.diff(int(blocks.sum()) * np.arange(shards + 1) // shards)
     quotas = np.zeros((shards, len(blocks)), dtype=np.int64)
 
     def split(counts: np.ndarray, first: int, last: int) -> None:
@@ -57,15 +48,82 @@ def split_blocks(blocks: np.ndarray, shards: int, seed: int = SEED) -> np.ndarra
             quotas[first] = counts
             return
         middle = (first + last) // 2
-        wanted = int(counts.sum()) * (middle - first) // (last - first)
+        wanted = int(totals[first:middle].sum())
         left = draw.multivariate_hypergeometric(counts, wanted, method="marginals") if len(counts) else counts
         split(left, first, middle)
         split(counts - left, middle, last)
 
-    split(np.asarray(blocks, dtype=np.int64), 0, shards)
+    split(blocks, 0, shards)
     return quotas
 
 
+def _ranked_sources(sized: DataFrame) -> DataFrame:
+    """Each source with its words, its documents and its rank by name, null last.
+
+    Ranks are counted within ranges of names, and ranges are then added up, so that no task orders all sources.
+    """
+    by_name = F.col("source").asc_nulls_last()
+    sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("docs"))
+    ranges = written(sources.repartitionByRange(by_name).withColumn("range", F.spark_partition_id()), "source-ranges")
+    before = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ranges.groupBy("range").agg(F.count("*").alias("n")).select("range", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
+    rank = F.col("start") + F.row_number().over(Window.partitionBy("range").orderBy(by_name)) - 1
+    return written(ranges.join(starts, "range").select("source", "source_size", "docs", rank.alias("rank")), "ranked-sources")
+
+
+def _words_a_weight(sources: DataFrame, total: float) -> float:
+    """Words for each unit of ``weight`` if the mix has ``total`` words and no source more than its ``limit``.
+
+    What a full source can't take is shared out again among the others, by weight.
+    """
+    words, full = 0.0, -1
+    while True:
+        is_full = F.col("weight") * F.lit(words) > F.col("limit")
+        taken, open_weight, now_full = sources.agg(
+            F.sum(F.when(is_full, F.col("limit"))), F.sum(F.when(~is_full, F.col("weight"))), F.count_if(is_full)
+        ).first()
+        if not open_weight:
+            return math.inf
+        if now_full == full:
+            return words
+        words, full = (total - (taken or 0.0)) / open_weight, now_full
+
+
+def _plan_sources(sources: DataFrame, weights: Sequence[float], share: float, most: float, shards: int, seed: int, total: int) -> DataFrame:
+    """Each source's target, and where each shard's stretch ends on the source's line of words.
+
+    The splitting tree first deals the blocks of whole groups of sources to the shards. Then each
+    group deals its own, given those totals, which is the same draw as one tree over all sources.
+    """
+    weight = F.element_at(F.array(*(F.lit(float(w)) for w in weights)), (F.col("rank") % len(weights) + 1).cast("int"))
+    sources = sources.withColumns({"weight": weight, "limit": F.col("source_size") * float(most)})
+    target = F.least("limit", F.col("weight") * F.lit(_words_a_weight(sources, share * total)))
+    block = max(1, int(min(share, most) * total) // BLOCKS)
+    planned = (
+        sources.withColumn("target", target)
+        .withColumn("words", F.rint("target").cast("long"))
+        .withColumn("blocks", F.ceil(F.col("words") / block))
+        .withColumn("group", F.floor(F.col("rank") / SOURCES_A_GROUP))
+    )
+    groups = planned.groupBy("group").agg(F.sum("blocks").alias("blocks")).orderBy("group").collect()  # a row for thousands of sources
+    totals = split_blocks(np.array([g["blocks"] for g in groups], dtype=np.int64), shards, seed)
+    dealt = sources.sparkSession.createDataFrame(
+        [(g["group"], row) for g, row in zip(groups, totals.T.tolist(), strict=True)], "group long, totals array<long>"
+    )
+
+    def deal(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("rank")
+        quotas = split_blocks(rows["blocks"].to_numpy(), shards, [seed, int(rows["group"].iloc[0])], np.asarray(rows["totals"].iloc[0]))
+        ends = np.minimum(np.cumsum(quotas, axis=0) * block, rows["words"].to_numpy())
+        return rows[["name", "source_size", "target", "words"]].assign(ends=list(ends.T))
+
+    columns = planned.select(F.col("source").alias("name"), "source_size", "target", "words", "blocks", "rank", "group")
+    return written(
+        columns.join(dealt, "group").groupBy("group").applyInPandas(deal, "name string, source_size long, target double, words long, ends array<long>"),
+        "source-plan",
+    )
+
+
 def plan_mix(
     docs: DataFrame,
     weights: Sequence[float] = WEIGHTS,
@@ -81,28 +139,18 @@ def plan_mix(
     source_size and target for every row of ``docs``. The second has doc_id, shard, from_word,
     n_words, size and place (a random order within the shard) for every piece: mostly whole
     documents, cut only where a shard's stretch or the target ends. Reruns give the same mix.
-    Null and blank texts have size 0 and are never taken. A doc_id must not repeat. More than
-    MAX_SOURCES sources raise an error, since their totals pass through the driver.
+    Null and blank texts have size 0 and are never taken. A doc_id must not repeat. There may be
+    any number of sources.
     """
-    spark = docs.sparkSession
     sized = written(
         docs.select("doc_id", "source", F.size(spaced_words(F.col("text"))).cast("long").alias("size")), "document-sizes"
     )
-    sources = sized.groupBy("source").agg(F.sum("size").alias("n"), F.count("*").alias("docs")).limit(MAX_SOURCES + 1).collect()
-    if len(sources) > MAX_SOURCES:
-        raise ValueError(f"more than {MAX_SOURCES} sources")
-    sources.sort(key=lambda r: (r["source"] is None, r["source"] or ""))
-    sizes = [r["n"] for r in sources]
-    targets = share_out(sizes, [weights[i % len(weights)] for i in range(len(sizes))], share * sum(sizes), most)
-    words = np.array([round(t) for t in targets], dtype=np.int64)
-    block = max(1, int(words.sum()) // BLOCKS)
-    ends = np.minimum(np.cumsum(split_blocks(-(-words // block), shards, seed), axis=0) * block, words)
-    buckets = max(1, -(-sum(r["docs"] for r in sources) // DOCS_A_BUCKET))
-    plan = spark.createDataFrame(
-        [(r["source"], r["n"], t, int(w), e) for r, t, w, e in zip(sources, targets, words, ends.T.tolist(), strict=True)],
-        "name string, source_size long, target double, words long, ends array<long>",
-    )
-    rows = sized.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("name"))).drop("name")
+    sources = _ranked_sources(sized)
+    total, count = sources.agg(F.coalesce(F.sum("source_size"), F.lit(0)), F.coalesce(F.sum("docs"), F.lit(0))).first()
+    plan = _plan_sources(sources, weights, share, most, shards, seed, total)
+    buckets = max(1, -(-count // DOCS_A_BUCKET))
+    # Spark broadcasts the plan while its files are small, and splits a hot source otherwise.
+    rows = sized.join(plan, F.col("source").eqNullSafe(F.col("name"))).drop("name")
     placed = _on_line(rows.where("size > 0"), buckets, seed)
     return rows.select("doc_id", "size", "source_size", "target"), _pieces(placed, seed)
 

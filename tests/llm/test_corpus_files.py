@@ -109,9 +109,32 @@ def test_tables_on_the_way_to_a_result_are_removed(spark):
     assert not os.path.exists(made[0])
 
 
-def test_targets_stop_at_their_limit():
-    assert mixing.share_out([10, 100, 100], [5, 2, 1], 315) == pytest.approx([20, 590 / 3, 295 / 3])
-    assert mixing.share_out([], [], 0) == []
+def test_targets_stop_at_their_limit(spark):
+    docs = spark.createDataFrame([(i, name, "w " * n) for i, (name, n) in enumerate([("a", 10), ("b", 100), ("c", 100)])], "doc_id long, source string, text string")
+    sized, _ = mixing.plan_mix(docs, shards=2)
+    assert [r.target for r in sized.orderBy("doc_id").collect()] == pytest.approx([20, 590 / 3, 295 / 3])
+    assert mixing.plan_mix(docs.limit(0))[0].collect() == []
+
+
+def test_many_sources_are_dealt_in_groups(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "SOURCES_A_GROUP", 7)
+    draw = random.Random(8)
+    sizes = [draw.randrange(1, 60) for _ in range(50)]
+    docs = spark.createDataFrame([(i, f"s{i:02}", "w " * n) for i, n in enumerate(sizes)], "doc_id long, source string, text string")
+    sized, pieces = mixing.plan_mix(docs, shards=4)
+    open_, expected = set(range(50)), {}
+    while open_:  # fill the sources one at a time, the fullest first
+        unit = (1.5 * sum(sizes) - sum(expected.values())) / sum(mixing.WEIGHTS[i % 3] for i in open_)
+        first = max(open_, key=lambda i: mixing.WEIGHTS[i % 3] / sizes[i])
+        expected[first] = min(2 * sizes[first], mixing.WEIGHTS[first % 3] * unit)
+        open_.remove(first)
+    assert {r.doc_id: r.target for r in sized.collect()} == pytest.approx(expected)
+    taken, shards = Counter(), Counter()
+    for p in pieces.collect():
+        taken[p.doc_id] += p.n_words
+        shards[p.shard] += p.n_words
+    assert all(abs(taken[i] - t) <= 0.5 for i, t in expected.items())
+    assert max(shards.values()) - min(shards.values()) <= 4
 
 
 def test_quotas_add_up():
