@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from sales_data import data_dir
 from starline.operators import model
 from starline.operators.baskets import companions
-from starline.operators.row_checks import differing_orders
+from starline.operators.row_checks import differing_orders, suspect_orders
 from starline.plans import check_jobs, publishing
 from starline.sources import catalog
 from starline.sources.tables import read_sources
@@ -69,6 +69,7 @@ def test_exchanged_values_are_found_though_totals_agree(spark):
     swapped = fact.withColumn("contact_name", F.when(F.col("order_id") == a.order_id, F.lit("made up")).otherwise(F.col("contact_name")))
     one_way, other_way = differing_orders(fact, swapped).collect(), differing_orders(swapped, fact).collect()
     assert [r.order_id for r in one_way] == [a.order_id]
+    assert [r.order_id for r in suspect_orders(fact, swapped).collect()] == [a.order_id]  # no other order of its month
     assert [(r.missing_rows, r.extra_rows) for r in one_way] == [(r.extra_rows, r.missing_rows) for r in other_way]
     assert differing_orders(fact, fact.repartition(3)).collect() == []
 
