@@ -57,6 +57,20 @@ def test_load_job_publishes_the_staged_rows(spark, tmp_path):
     assert sorted_rows(spark.table(f"{DB}.v_suppliers")) == sorted_rows(model.suppliers_dim(src))
 
 
+def test_ordered_fact_moves_rows_before_they_get_names_of_staff(spark):
+    src = read_sources(spark, data_dir("odd"))
+    fact = model.ordered_fact(src)
+    assert sorted_rows(fact) == sorted_rows(model.order_details_fact(src))
+    keys = [(r.order_id, r.product_id) for r in fact.collect()]
+    assert keys == sorted(keys)
+    node = fact._jdf.queryExecution().optimizedPlan()
+    while node.nodeName() != "RepartitionByExpression":
+        node = node.children().apply(0)
+    moved = node.output().mkString(" ")
+    assert "employee_id" in moved
+    assert not any(c in moved for c in ("employee_city", "shipping_company", "net_revenue"))
+
+
 def test_extract_load_reconciliation_is_equal_after_a_load(spark):
     out = P.extract_load_reconciliation(spark, data_dir("odd"), DB).collect()
     assert [r.metric for r in out] == checks.RECONCILE_METRICS
