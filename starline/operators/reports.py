@@ -21,6 +21,8 @@ give identical results.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -42,6 +44,7 @@ from starline.functions.measures import (
     revenue_per_order,
     sum_or_zero,
 )
+from starline.operators.model import LINE_KEY_COLUMNS, ORDER_LEVEL_COLUMNS
 
 
 def drop_null_keys(sales: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -55,12 +58,16 @@ def drop_null_keys(sales: DataFrame, keys: Sequence[str]) -> DataFrame:
 def order_grain(sales: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per (order, keys) with the summed measures of its lines.
 
-    Takes line rows or order-grain rows. Both come partitioned by ``order_id`` out of the
-    order join, and grouping by ``order_id`` plus other columns keeps that partitioning,
-    so this step runs where the rows already are, without a shuffle. Line rows that carry
-    the raw price, quantity and discount are summed from those.
+    Takes line rows or order-grain rows. The latter hold one row per order and product keys,
+    so they are only summed again if a product key among their columns is not in ``keys``.
+    Both come partitioned by ``order_id`` out of the order join, and grouping by ``order_id``
+    plus other columns keeps that partitioning, so this step runs where the rows already
+    are, without a shuffle. Line rows that carry the raw price, quantity and discount are
+    summed from those.
     """
     if is_order_grain(sales.columns):
+        if LINE_KEY_COLUMNS.intersection(sales.columns) <= set(keys):
+            return sales.select("order_id", *keys, *ORDER_GRAIN_COLUMNS)
         return sales.groupBy("order_id", *keys).agg(
             *[F.sum(c).alias(c) for c in ORDER_GRAIN_COLUMNS])
     has_days = "days_to_ship" in sales.columns
@@ -82,28 +89,6 @@ def order_grain(sales: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.count(F.lit(1)).alias(LINE_COUNT), *day_sums)
 
 
-def _explode_sets(rows: DataFrame, keys: Sequence[str], sets: dict[int, Sequence[str]]
-                  ) -> DataFrame:
-    """Repeat each row once per grouping set, blanking the keys outside the set and
-    dropping the copies whose set has a NULL key (a NULL never forms a group)."""
-    variants = F.array(*[
-        F.struct(F.lit(i).alias("_set"), *[
-            (F.col(k) if k in members else F.lit(None).cast(rows.schema[k].dataType)).alias(k)
-            for k in keys
-        ])
-        for i, members in sets.items()
-    ])
-    parts = rows.select("order_id", *ORDER_GRAIN_COLUMNS, F.explode(variants).alias("_g"))
-    parts = parts.select("order_id", *ORDER_GRAIN_COLUMNS, "_g.*")
-    present = None
-    for i, members in sets.items():
-        ok = F.col("_set") == i
-        for k in members:
-            ok = ok & F.col(k).isNotNull()
-        present = ok if present is None else present | ok
-    return parts.where(present)
-
-
 def grouping_sets(
     sales: DataFrame,
     keys: Sequence[str],
@@ -112,18 +97,40 @@ def grouping_sets(
 ) -> DataFrame:
     """Measures for several groupings of ``keys`` at once, with exact distinct orders.
 
-    Rows are reduced to one row per (order, keys), repeated once per grouping set with the
-    keys outside the set blanked, and reduced again per (set, keys, order), so each order
-    counts once per group. Every step keeps the partitioning by order: no (group, order)
-    pairs are shuffled, only one partial row per group and task is. The result carries
-    ``_set``, the index of the grouping set.
+    Rows are reduced to one row per (order, keys), then to one row per ``keys``, and only
+    that short table is repeated once per grouping set. Sums add up over it. Orders do too,
+    except where a set leaves out a product key, as an order then has several rows in a
+    group; for such a set one row of each order is marked beforehand, and the marks are
+    counted. A NULL never forms a group. The result carries ``_set``, the index of the
+    grouping set.
     """
-    grain = order_grain(sales, keys)
-    parts = _explode_sets(grain.select("order_id", *keys, *ORDER_GRAIN_COLUMNS), keys,
-                          dict(enumerate(sets)))
-    per_order = parts.groupBy("_set", *keys, "order_id").agg(
-        *[F.sum(c).alias(c) for c in ORDER_GRAIN_COLUMNS])
-    return per_order.groupBy("_set", *keys).agg(*measures(list(measure_names), True))
+    rows = order_grain(sales, keys)
+    line_keys = [k for k in keys if k not in ORDER_LEVEL_COLUMNS]
+    kept = {i: tuple(k for k in line_keys if k in members) for i, members in enumerate(sets)}
+    counts = {tuple(line_keys): F.count(F.lit(1))}
+    # Longest first: one sort then serves all windows.
+    for n, some in enumerate(sorted(set(kept.values()) - set(counts), key=len, reverse=True)):
+        left_out = F.struct(*[k for k in line_keys if k not in some])
+        first = F.min(left_out).over(Window.partitionBy("order_id", *some))
+        rows = rows.withColumn(f"_first{n}", left_out.eqNullSafe(first))
+        counts[some] = F.count_if(f"_first{n}")
+    names = {some: f"_orders{n}" for n, some in enumerate(counts)}
+    totals = rows.groupBy(*keys).agg(
+        *[F.sum(c).alias(c) for c in ORDER_GRAIN_COLUMNS],
+        *[count.alias(names[some]) for some, count in counts.items()])
+    variants = F.array(*[
+        F.struct(
+            F.lit(i).alias("_set"), F.col(names[kept[i]]).alias("_orders"),
+            *[(F.col(k) if k in members else F.lit(None).cast(rows.schema[k].dataType)).alias(k)
+              for k in keys],
+            F.lit(True).alias("_present") if not members else
+            reduce(and_, [F.col(k).isNotNull() for k in members]).alias("_present"))
+        for i, members in enumerate(sets)
+    ])
+    parts = totals.select(*ORDER_GRAIN_COLUMNS, F.inline(variants)).where("_present")
+    orders = F.coalesce(F.sum("_orders"), F.lit(0)).alias("orders")
+    return parts.groupBy("_set", *keys).agg(
+        *[orders if name == "orders" else measure(name, True) for name in measure_names])
 
 
 def grouped(

@@ -9,6 +9,7 @@ from decimal import Decimal
 import pytest
 
 from starline.functions import labels
+from starline.functions.measures import MONEY_NAMES
 from starline.operators import checks, model, reports
 from starline.operators.filters import SalesFilter
 from starline.plans.common import filtered_sales
@@ -290,3 +291,26 @@ def test_product_keyed_order_rows_equal_line_rows(spark, src, fn, cols, flt):
         by_line = fn(filtered_sales(source, cols, flt, lines=True))
         assert by_order.schema == by_line.schema
         assert sorted(rows_of(by_order), key=str) == sorted(rows_of(by_line), key=str)
+
+
+# Reports whose keys are fixed per order, or are all the product keys of their rows.
+SUMMED_ONCE = [
+    (reports.kpi_slicer_cube, ("category_name", "country", "title")),
+]
+
+
+@pytest.mark.parametrize("fn, keys", SUMMED_ONCE)
+def test_lines_are_summed_per_order_only_once(src, capsys, fn, keys):
+    fn(filtered_sales(src, ("order_id", *MONEY_NAMES, "quantity", "days_to_ship", *keys))).explain(extended=True)
+    plan = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    grouped_by = [line.split("Aggregate [")[1].split("]")[0] for line in plan.splitlines() if "Aggregate [" in line]
+    assert len([keys for keys in grouped_by if "order_id#" in keys]) == 1, plan
+
+
+def test_cube_counts_an_order_of_several_categories_once(src):
+    cols = ("order_id", *MONEY_NAMES, "quantity", "days_to_ship", "category_name", "country", "title")
+    cube = {(r.category_name, r.country, r.title): r for r in reports.kpi_slicer_cube(filtered_sales(src, cols)).collect()}
+    lines = filtered_sales(src, cols, lines=True)
+    everything = cube[None, None, None]
+    assert everything.orders == lines.select("order_id").distinct().count()
+    assert everything.orders < lines.select("order_id", "category_name").distinct().count()
