@@ -296,6 +296,7 @@ def test_product_keyed_order_rows_equal_line_rows(spark, src, fn, cols, flt):
 # Reports whose keys are fixed per order, or are all the product keys of their rows.
 SUMMED_ONCE = [
     (reports.kpi_slicer_cube, ("category_name", "country", "title")),
+    (reports.title_employee_rollup, ("title", "employee_name")),
 ]
 
 
