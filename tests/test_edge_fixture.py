@@ -297,6 +297,7 @@ def test_product_keyed_order_rows_equal_line_rows(spark, src, fn, cols, flt):
 SUMMED_ONCE = [
     (reports.kpi_slicer_cube, ("category_name", "country", "title")),
     (reports.title_employee_rollup, ("title", "employee_name")),
+    (reports.country_city_rollup, ("country", "city")),
 ]
 
 
