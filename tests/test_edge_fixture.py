@@ -298,6 +298,7 @@ SUMMED_ONCE = [
     (reports.kpi_slicer_cube, ("category_name", "country", "title")),
     (reports.title_employee_rollup, ("title", "employee_name")),
     (reports.country_city_rollup, ("country", "city")),
+    (reports.net_revenue_by_title, ("title",)),
 ]
 
 
