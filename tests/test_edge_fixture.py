@@ -299,6 +299,7 @@ SUMMED_ONCE = [
     (reports.title_employee_rollup, ("title", "employee_name")),
     (reports.country_city_rollup, ("country", "city")),
     (reports.net_revenue_by_title, ("title",)),
+    (reports.title_waterfall, ("title",)),
 ]
 
 
