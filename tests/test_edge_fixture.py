@@ -300,6 +300,7 @@ SUMMED_ONCE = [
     (reports.country_city_rollup, ("country", "city")),
     (reports.net_revenue_by_title, ("title",)),
     (reports.title_waterfall, ("title",)),
+    (lambda s: reports.sales_by_supplier(s, s.sparkSession.createDataFrame([], SOURCE_SCHEMAS["suppliers"])), ("supplier_id",)),
 ]
 
 
