@@ -301,6 +301,7 @@ SUMMED_ONCE = [
     (reports.net_revenue_by_title, ("title",)),
     (reports.title_waterfall, ("title",)),
     (lambda s: reports.sales_by_supplier(s, s.sparkSession.createDataFrame([], SOURCE_SCHEMAS["suppliers"])), ("supplier_id",)),
+    (reports.revenue_per_order_by_employee, ("employee_name",)),
 ]
 
 
