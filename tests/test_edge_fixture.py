@@ -303,6 +303,7 @@ SUMMED_ONCE = [
     (lambda s: reports.sales_by_supplier(s, s.sparkSession.createDataFrame([], SOURCE_SCHEMAS["suppliers"])), ("supplier_id",)),
     (reports.revenue_per_order_by_employee, ("employee_name",)),
     (reports.shipping_days_by_company, ("shipping_company",)),
+    (reports.monthly_kpis_by_category, ("order_date", "category_name")),
 ]
 
 
