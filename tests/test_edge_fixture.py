@@ -304,6 +304,7 @@ SUMMED_ONCE = [
     (reports.revenue_per_order_by_employee, ("employee_name",)),
     (reports.shipping_days_by_company, ("shipping_company",)),
     (reports.monthly_kpis_by_category, ("order_date", "category_name")),
+    (lambda s: reports.top_k_per_group(s, "title", "employee_name"), ("title", "employee_name")),
 ]
 
 
