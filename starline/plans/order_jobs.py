@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starline.operators import forecasts, open_orders, order_summaries, revenue_changes
-from starline.operators.model import order_rows
+from starline.operators.model import order_rows, sales_rows
 from starline.plans.common import with_sales
 from starline.sources import catalog
 from starline.sources.tables import read_sources
@@ -29,12 +29,13 @@ def allocate_stock_to_open_orders(spark: SparkSession, source_dir: str) -> DataF
 def revenue_change_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each category's yearly change in net revenue by volume, price, discount and range.
 
-    Lines without a price or discount are left out, as their net revenue is unknown.
+    Lines without a price or discount are left out, as their net revenue is unknown. Orders are
+    not counted, so lines are summed per product and year without being summed per order first.
     """
     src = read_sources(spark, source_dir)
     priced = src.replace(order_details=src.order_details.where("unit_price is not null and discount is not null"))
     columns = ["product_id", "category_name", "order_date", "quantity", "gross_revenue", "discount_amount"]
-    return revenue_changes.change_drivers(order_rows(priced, columns))
+    return revenue_changes.change_drivers(sales_rows(priced, columns))
 
 
 def forecast_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -37,6 +37,13 @@ def test_drivers_match_their_sql_to_the_cent_and_add_up(spark, folder):
         assert sum(row[3:]) == pytest.approx(row[2], abs=0.03)
 
 
+def test_drivers_are_summed_without_a_row_per_order(spark, capsys):
+    J.revenue_change_drivers(spark, data_dir("odd")).explain(extended=True)
+    plan = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    grouped_by = [line.split("Aggregate [")[1].split("]")[0] for line in plan.splitlines() if "Aggregate [" in line]
+    assert grouped_by and not [keys for keys in grouped_by if "order_id#" in keys], plan
+
+
 def test_small_blocks_serve_orders_in_the_same_way(spark):
     src = read_sources(spark, data_dir("odd"))
     whole, split = (sorted(open_orders.allocate_stock(src, block).collect()) for block in (open_orders.BLOCK, 7))
