@@ -316,6 +316,15 @@ def test_lines_are_summed_per_order_only_once(src, capsys, fn, keys):
     assert len([keys for keys in grouped_by if "order_id#" in keys]) == 1, plan
 
 
+def test_employee_page_sums_lines_per_order_once_in_each_panel(src, capsys):
+    from starline.plans import dashboard
+    for name, panel in dashboard.employees_page(src).items():
+        panel.explain(extended=True)
+        plan = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+        grouped_by = [line.split("Aggregate [")[1].split("]")[0] for line in plan.splitlines() if "Aggregate [" in line]
+        assert len([keys for keys in grouped_by if "order_id#" in keys]) == 1, name
+
+
 def test_cube_counts_an_order_of_several_categories_once(src):
     cols = ("order_id", *MONEY_NAMES, "quantity", "days_to_ship", "category_name", "country", "title")
     cube = {(r.category_name, r.country, r.title): r for r in reports.kpi_slicer_cube(filtered_sales(src, cols)).collect()}
