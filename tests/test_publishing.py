@@ -71,6 +71,16 @@ def test_ordered_fact_moves_rows_before_they_get_names_of_staff(spark):
     assert not any(c in moved for c in ("employee_city", "shipping_company", "net_revenue"))
 
 
+def test_order_details_fact_joins_staff_after_lines_met_their_orders(spark):
+    src = read_sources(spark, data_dir("odd"))
+    fact = model.order_details_fact(src)
+    assert sorted_rows(fact) == sorted_rows(model.sales_rows(src, fact.columns))
+    node = fact._jdf.queryExecution().optimizedPlan()
+    while not (node.nodeName() == "Join" and "order_id" in node.condition().toString()):
+        node = node.children().apply(0)
+    assert "shipping_company" not in node.output().mkString(" ")
+
+
 def test_extract_load_reconciliation_is_equal_after_a_load(spark):
     out = P.extract_load_reconciliation(spark, data_dir("odd"), DB).collect()
     assert [r.metric for r in out] == checks.RECONCILE_METRICS
