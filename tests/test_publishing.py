@@ -71,6 +71,23 @@ def test_ordered_fact_moves_rows_before_they_get_names_of_staff(spark):
     assert not any(c in moved for c in ("employee_city", "shipping_company", "net_revenue"))
 
 
+def moved_columns(fact, kind):
+    """The columns of the rows that the topmost node of ``kind`` moves."""
+    node = fact._jdf.queryExecution().optimizedPlan()
+    while node.nodeName() != kind:
+        node = node.children().apply(0)
+    return node.output().mkString(" ")
+
+
+def test_fact_by_month_moves_rows_before_they_get_names_of_staff(spark):
+    src = read_sources(spark, data_dir("odd"))
+    fact = model.fact_by_month(src)
+    assert sorted_rows(fact) == sorted_rows(model.sales_rows(src, fact.columns))
+    moved = moved_columns(fact, "RebalancePartitions")
+    assert "employee_id" in moved
+    assert not any(c in moved for c in ("employee_city", "shipping_company", "net_revenue"))
+
+
 def test_order_details_fact_joins_staff_after_lines_met_their_orders(spark):
     src = read_sources(spark, data_dir("odd"))
     fact = model.order_details_fact(src)
