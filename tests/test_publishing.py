@@ -88,6 +88,15 @@ def test_fact_by_month_moves_rows_before_they_get_names_of_staff(spark):
     assert not any(c in moved for c in ("employee_city", "shipping_company", "net_revenue"))
 
 
+def test_slices_by_slicer_move_rows_before_they_get_names_of_products_and_staff(spark):
+    src = read_sources(spark, data_dir("odd"))
+    view = model.view_by_slicers(src)
+    assert sorted_rows(view) == sorted_rows(model.sales_view(src))
+    moved = moved_columns(view, "RepartitionByExpression")
+    assert "product_id" in moved
+    assert not any(c in moved for c in ("product_name", "employee_city", "net_revenue"))
+
+
 def test_order_details_fact_joins_staff_after_lines_met_their_orders(spark):
     src = read_sources(spark, data_dir("odd"))
     fact = model.order_details_fact(src)
